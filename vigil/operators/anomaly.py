@@ -1,14 +1,16 @@
 """Z-score anomaly detection against each rule's recent passed history.
 
-For a current value of rule r at time t the history is r's ``Passed`` values with
-run time in [as_of - window, t), the newest ``limit`` of them (ties: larger
-execution id first), NULLs then dropped. Optional reset events discard history
-before a rule's latest reset, so learning restarts after a drift.
-
-Scoring is a plain equi-join on rule id between the current rows and the bounded
-history, followed by a per-current-row top-N window (Spark plans it as a
-WindowGroupLimit) and an aggregate. The same plan scores four rules or a million
-series.
+For a current value of rule r at time t, judged at clock ``as_of``, the history is
+r's ``Passed`` values with run time in [as_of - 30 days, t), the newest 100 of them
+(ties: larger execution id first), NULLs then dropped. Optional reset events
+(rule_id, reset_at) discard history before a rule's latest reset that is not after
+the clock, so learning restarts after a drift.
+
+Current rows carry their own clock in an ``as_of`` column, so one plan scores
+one day or many days at once. Scoring is an equi-join on rule id between current
+rows and the bounded history, then a per-row top-N window (planned as a
+WindowGroupLimit) and an aggregate; it scores four rules or a million series
+with the same shape.
 """
 
 from __future__ import annotations
@@ -36,73 +38,109 @@ def anomaly_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def clocks_frame(spark, moments) -> DataFrame:
+    """A small table of evaluation clocks, one row per moment."""
+    return spark.createDataFrame([(as_datetime(m),) for m in moments], "as_of TIMESTAMP_NTZ")
+
+
 def current_rows(results: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     """Stored non-error results of active anomaly rules on the calendar date of ``as_of``."""
     return (
         results.where(on_day("run_date", as_of) & (F.col("result_status") != "Error"))
         .join(anomaly_rules(rules), "rule_id", "left_semi")
-        .select("execution_id", "rule_id", "run_date", "result_value")
+        .select("execution_id", "rule_id", "run_date", "result_value", ts_lit(as_of).alias("as_of"))
+    )
+
+
+def current_rows_at(results: DataFrame, rules: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Like :func:`current_rows` for every clock in ``clocks`` (column ``as_of``)."""
+    days = clocks.select("as_of", F.to_date("as_of").alias("_day"))
+    rows = results.where(F.col("result_status") != "Error").join(
+        anomaly_rules(rules), "rule_id", "left_semi"
+    )
+    return rows.join(F.broadcast(days), F.to_date(rows["run_date"]) == days["_day"]).select(
+        "execution_id", "rule_id", "run_date", "result_value", "as_of"
     )
 
 
+def _with_clock(current: DataFrame, as_of) -> DataFrame:
+    if "as_of" in current.columns:
+        return current
+    return current.withColumn("as_of", ts_lit(as_of if as_of is not None else as_datetime(None)))
+
+
 def history_values(
     current: DataFrame,
     results: DataFrame,
-    as_of,
     resets: DataFrame | None = None,
     window_days: int = WINDOW_DAYS,
     limit: int = HISTORY_LIMIT,
+    scan_from=None,
 ) -> DataFrame:
-    """(execution_id, value) history pairs of each current row, per the rules above."""
-    start = as_datetime(as_of) - dt.timedelta(days=window_days)
-    day_after = dt.datetime.combine(as_datetime(as_of).date(), dt.time()) + dt.timedelta(days=1)
-    end = max(as_datetime(as_of), day_after)
-    passed = results.where(
-        (F.col("result_status") == "Passed")
-        & (F.col("run_date") >= ts_lit(start))
-        & (F.col("run_date") < ts_lit(end))
-    ).select(
+    """(as_of, execution_id, value) history of each current row, per the rules above.
+
+    ``scan_from`` optionally bounds the history scan for partition and row-group pruning.
+    """
+    passed = results.where(F.col("result_status") == "Passed")
+    if scan_from is not None:
+        passed = passed.where(F.col("run_date") >= ts_lit(scan_from))
+    passed = passed.select(
         F.col("rule_id").alias("h_rule"),
         F.col("execution_id").alias("h_id"),
         F.col("run_date").alias("h_time"),
         F.col("result_value").alias("h_value"),
     )
-    cur = current.select(
-        F.col("execution_id"), F.col("rule_id"), F.col("run_date").alias("c_time")
-    )
+    cur = current.select("execution_id", "rule_id", F.col("run_date").alias("c_time"), "as_of")
     if resets is not None:
-        latest = resets.groupBy("rule_id").agg(F.max("reset_at").alias("reset_at"))
-        cur = cur.join(latest, "rule_id", "left")
-    cond = (cur["rule_id"] == passed["h_rule"]) & (passed["h_time"] < cur["c_time"])
+        effective = resets.join(cur.select("rule_id", "as_of").distinct(), "rule_id").where(
+            F.col("reset_at") <= F.col("as_of")
+        )
+        latest = effective.groupBy("rule_id", "as_of").agg(F.max("reset_at").alias("reset_at"))
+        cur = cur.join(latest, ["rule_id", "as_of"], "left")
+    start = cur["as_of"] - F.expr(f"INTERVAL {window_days} DAYS")
+    cond = (
+        (cur["rule_id"] == passed["h_rule"])
+        & (passed["h_time"] < cur["c_time"])
+        & (passed["h_time"] >= start)
+    )
     if resets is not None:
         cond = cond & (cur["reset_at"].isNull() | (passed["h_time"] >= cur["reset_at"]))
     joined = cur.join(passed, cond, "inner")
-    order = Window.partitionBy("execution_id").orderBy(F.col("h_time").desc(), F.col("h_id").desc())
+    order = Window.partitionBy("as_of", "execution_id").orderBy(F.col("h_time").desc(), F.col("h_id").desc())
     newest = joined.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit)
-    return newest.where(F.col("h_value").isNotNull()).select("execution_id", F.col("h_value").alias("value"))
+    return newest.where(F.col("h_value").isNotNull()).select(
+        "as_of", "execution_id", F.col("h_value").alias("value")
+    )
 
 
 def zscore(
     current: DataFrame,
     results: DataFrame,
     rules: DataFrame,
-    as_of,
+    as_of=None,
     resets: DataFrame | None = None,
+    scan_from=None,
 ) -> DataFrame:
-    """Judge each current row (execution_id, rule_id, run_date, result_value).
+    """Judge each current row (execution_id, rule_id, run_date, result_value[, as_of]).
 
     Fewer than 7 history values: Passed with NULL statistics. Sample std of 0:
     Passed with z = 0. Otherwise Failed when abs(z) exceeds the rule's threshold.
     """
-    hist = history_values(current, results, as_of, resets)
-    stats = hist.groupBy("execution_id").agg(
+    current = _with_clock(current, as_of)
+    if scan_from is None and as_of is not None:
+        scan_from = as_datetime(as_of) - dt.timedelta(days=WINDOW_DAYS)
+    hist = history_values(current, results, resets, scan_from=scan_from)
+    stats = hist.groupBy("as_of", "execution_id").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
     )
-    thresholds = anomaly_rules(rules)
+    thresholds = rules.select(
+        F.col("id").alias("rule_id"),
+        F.coalesce(F.col("anomaly_threshold"), F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
+    )
     scored = (
-        current.join(stats, "execution_id", "left")
+        current.join(stats, ["as_of", "execution_id"], "left")
         .join(thresholds, "rule_id", "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     )
@@ -113,8 +151,10 @@ def zscore(
     )
     threshold = F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD))
     return scored.select(
+        "as_of",
         "execution_id",
         "rule_id",
+        "run_date",
         "result_value",
         F.col("n").alias("sample_count"),
         F.when(enough, F.col("mean")).alias("baseline_mean"),
@@ -124,30 +164,35 @@ def zscore(
     )
 
 
-def _sorted_stats(values: Column, n: Column) -> dict[str, Column]:
-    arr = F.sort_array(values)
-    return {
-        "p25": F.get(arr, F.floor(n / 4).cast("int")),
-        "p75": F.get(arr, F.floor(n * 3 / 4).cast("int")),
-    }
+def _quartile(values: Column, pos: Column) -> Column:
+    return F.get(F.sort_array(values), pos.cast("int"))
 
 
 def baseline(
-    current: DataFrame, results: DataFrame, as_of, resets: DataFrame | None = None
+    current: DataFrame,
+    results: DataFrame,
+    as_of=None,
+    resets: DataFrame | None = None,
+    scan_from=None,
 ) -> DataFrame:
-    """Per rule, statistics of the latest current row's history plus its own value.
+    """Per (clock, rule): statistics of the latest current row's history plus its value.
 
-    At most ``HISTORY_LIMIT + 1`` values per rule, so collecting them for the
-    quartile positions (``n div 4`` and ``3n div 4``, zero-based) is bounded.
+    At most 101 values per rule and clock, so collecting them for the quartile
+    positions (``n div 4`` and ``3n div 4``, zero-based) is bounded.
     """
-    order = Window.partitionBy("rule_id").orderBy(F.col("run_date").desc(), F.col("execution_id").desc())
+    current = _with_clock(current, as_of)
+    if scan_from is None and as_of is not None:
+        scan_from = as_datetime(as_of) - dt.timedelta(days=WINDOW_DAYS)
+    order = Window.partitionBy("as_of", "rule_id").orderBy(
+        F.col("run_date").desc(), F.col("execution_id").desc()
+    )
     latest = current.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
-    hist = history_values(latest, results, as_of, resets)
+    hist = history_values(latest, results, resets, scan_from=scan_from)
     own = latest.where(F.col("result_value").isNotNull()).select(
-        "execution_id", F.col("result_value").alias("value")
+        "as_of", "execution_id", F.col("result_value").alias("value")
     )
-    values = hist.unionByName(own).join(latest.select("execution_id", "rule_id"), "execution_id")
-    agg = values.groupBy("rule_id").agg(
+    values = hist.unionByName(own).join(latest.select("as_of", "execution_id", "rule_id"), ["as_of", "execution_id"])
+    agg = values.groupBy("as_of", "rule_id").agg(
         F.count("value").alias("sample_count"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
@@ -155,15 +200,16 @@ def baseline(
         F.max("value").alias("max_value"),
         F.collect_list("value").alias("_values"),
     )
-    q = _sorted_stats(F.col("_values"), F.col("sample_count"))
+    n = F.col("sample_count")
     return agg.select(
+        "as_of",
         "rule_id",
         F.lit(WINDOW_DAYS).alias("window_days"),
-        F.col("sample_count").cast("bigint").alias("sample_count"),
+        n.cast("bigint").alias("sample_count"),
         "mean_value",
-        F.when(F.col("sample_count") == 1, F.lit(0.0)).otherwise(F.col("std_value")).alias("std_value"),
+        F.when(n == 1, F.lit(0.0)).otherwise(F.col("std_value")).alias("std_value"),
         "min_value",
         "max_value",
-        q["p25"].alias("p25"),
-        q["p75"].alias("p75"),
+        _quartile(F.col("_values"), F.floor(n / 4)).alias("p25"),
+        _quartile(F.col("_values"), F.floor(n * 3 / 4)).alias("p75"),
     )

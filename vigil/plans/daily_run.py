@@ -98,7 +98,7 @@ def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None
         "execution_id", "rule_id", "run_date", "result_value"
     )
     history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
-    scored = anomaly.zscore(current, history, tables.dq_rules, moment).select(
+    scored = anomaly.zscore(current.withColumn("as_of", ts_lit(moment)), history, tables.dq_rules, moment).select(
         "execution_id", "anomaly_status", "baseline_mean", "baseline_std", "z_score", "sample_count"
     )
     out = base.join(scored, "execution_id", "left")
@@ -145,7 +145,11 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
         "execution_id", "rule_id", "run_date", "result_value"
     )
     history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
-    baselines = anomaly.baseline(current, history, moment).withColumn("last_updated", ts_lit(moment))
+    baselines = (
+        anomaly.baseline(current.withColumn("as_of", ts_lit(moment)), history, moment)
+        .drop("as_of", "window_days")
+        .withColumn("last_updated", ts_lit(moment))
+    )
     store.upsert_versioned(baselines, f"{root}/anomaly_baselines", ["rule_id"])
     failed = bool(verdicts.where(F.col("run_failed")).limit(1).count())
     return DailyRun(verdicts, failed, run_id)

@@ -153,3 +153,41 @@ def newest_per(df: DataFrame, key: str, order: list[Column], n: int) -> DataFram
     """The ``n`` newest rows per ``key`` (a per-key top-N, computed before the shuffle)."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+
+
+# ----------------------------------------------------------------- stored-history look-ups
+
+
+def recent_failed_samples(samples: DataFrame, rule_name: str, n: int = 5) -> DataFrame:
+    """The ``n`` newest stored samples of a rule."""
+    rows = samples.where(F.col("rule_name") == rule_name)
+    return rows.orderBy(F.col("sampled_at").desc()).limit(n)
+
+
+def column_trend(profiles: DataFrame, table: str, column: str, as_of, days: int = 30) -> DataFrame:
+    """A profiled column's statistics over the last ``days``, oldest first."""
+    start = as_datetime(as_of) - dt.timedelta(days=days)
+    return profiles.where(
+        (F.col("table_name") == table) & (F.col("column_name") == column) & (F.col("collected_at") >= ts_lit(start))
+    ).orderBy("collected_at")
+
+
+def distribution_history(verdicts: DataFrame, check_name: str, as_of, days: int = 7) -> DataFrame:
+    """Past verdicts of a distribution check, newest first."""
+    start = as_datetime(as_of) - dt.timedelta(days=days)
+    return verdicts.where((F.col("check_name") == check_name) & (F.col("run_date") >= ts_lit(start))).orderBy(
+        F.col("run_date").desc()
+    )
+
+
+def rule_change_history(changes: DataFrame, n: int = 20, preview: int = 100) -> DataFrame:
+    """Newest rule changes with the first ``preview`` characters of the old and new SQL."""
+    return changes.orderBy(F.col("changed_at").desc(), F.col("rule_id")).limit(n).select(
+        "*", F.left(F.col("old_sql"), F.lit(preview)).alias("old_sql_preview"),
+        F.left(F.col("new_sql"), F.lit(preview)).alias("new_sql_preview"),
+    )
+
+
+def purge_history(log: DataFrame, day) -> DataFrame:
+    """What the purges of a day removed."""
+    return log.where(on_day("executed_at", day))

@@ -22,7 +22,7 @@ from vigil.operators import anomaly, store
 from vigil.operators.routing import channel
 from vigil.operators.suite import measure
 from vigil.plans.mail_pack import PACK
-from vigil.session import store_root
+from vigil.session import store_for, store_root
 from vigil.sources import Tables
 
 SHIPPED_IDS = (1, 35)
@@ -125,7 +125,7 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     A rerun for the same ``as_of`` replaces its stored rows. Call :func:`gate`
     afterwards to fail the run when a blocking rule failed.
     """
-    root = store_path or store_root(spark)
+    root = store_for(spark, tables.root, store_path)
     moment = as_datetime(as_of)
     run_id = run_id_for(moment)
     verdicts = _with_gate(evaluate(tables, moment)).cache()

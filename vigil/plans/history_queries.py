@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigil.functions import DEFAULT_AS_OF, as_date, as_datetime, day_end, ts_lit
 from vigil.operators import anomaly, lifecycle, products, reports, routing, store
 from vigil.plans.mail_pack import PLATFORM_ALIASES
-from vigil.session import store_root
+from vigil.session import store_for, store_root
 from vigil.sources import Tables
 
 DEFAULT_DAY = "2024-12-31"
@@ -100,7 +100,7 @@ def baseline_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     stored = _baseline(t, before).select(*BASELINE_COLUMNS, ts_lit(before).alias("last_updated"))
     updates = _baseline(t, moment).select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated"))
     merged = store.upsert(stored, updates, ["rule_id"])
-    path = f"{store_path or store_root(spark)}/anomaly_baselines"
+    path = f"{store_for(spark, root, store_path)}/anomaly_baselines"
     version = store.replace_versioned(merged, path)
     return spark.read.parquet(f"{path}/v={version}").select(*BASELINE_COLUMNS, "last_updated")
 
@@ -116,12 +116,12 @@ def _drifts(t: Tables, moments, threshold=lifecycle.DEFAULT_DRIFT_THRESHOLD) ->
     return lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks, threshold)
 
 
-def _record_drifts(spark, drifts: DataFrame, moment: dt.datetime, reset: bool, store_path=None) -> None:
+def _record_drifts(spark, drifts: DataFrame, moment: dt.datetime, reset: bool, base: str) -> None:
     events = drifts.select(
         "rule_id", F.lit("mean_shift").alias("drift_type"), ts_lit(moment).alias("drift_detected_at"),
         "old_mean", "old_std", "old_sample_count", "drift_score", F.lit(reset).alias("reset_performed"),
     )
-    store.append_run(events, f"{store_path or store_root(spark)}/drift_log", "drift_detected_at",
+    store.append_run(events, f"{base}/drift_log", "drift_detected_at",
                      "drift__" + moment.isoformat())
 
 
@@ -131,7 +131,7 @@ def drift_detect(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold:
     t = _t(spark, root)
     moment = as_datetime(as_of)
     drifts = _drifts(t, [moment], threshold).select(*DRIFT_COLUMNS)
-    _record_drifts(spark, drifts, moment, reset=False, store_path=store_path)
+    _record_drifts(spark, drifts, moment, reset=False, base=store_for(spark, root, store_path))
     return drifts
 
 
@@ -143,9 +143,9 @@ def drift_reset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, auto_reset:
     stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
     drifts = _drifts(t, [moment])
     out = lifecycle.drift_reset(stored, drifts, auto_reset)
-    base = store_path or store_root(spark)
+    base = store_for(spark, root, store_path)
     version = store.replace_versioned(out.withColumn("last_updated", ts_lit(moment)), f"{base}/anomaly_baselines")
-    _record_drifts(spark, drifts, moment, reset=auto_reset, store_path=store_path)
+    _record_drifts(spark, drifts, moment, reset=auto_reset, base=base)
     return spark.read.parquet(f"{base}/anomaly_baselines/v={version}").drop("last_updated")
 
 
@@ -163,7 +163,7 @@ def detector_performance(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY,
     """Per anomaly rule on ``day``: runs, detections, labels, precision and drift; upserted."""
     t = _t(spark, root)
     perf = _perf(t, [as_date(day)])
-    path = f"{store_path or store_root(spark)}/detector_performance"
+    path = f"{store_for(spark, root, store_path)}/detector_performance"
     stored = store.upsert_versioned(perf, path, ["performance_date", "rule_id"])
     return stored.where(F.col("performance_date") == F.lit(as_date(day)))
 
@@ -209,7 +209,7 @@ SCORE_COLUMNS = [
 def quality_score(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY, store_path: str | None = None) -> DataFrame:
     """Daily quality score of each data product; upserted by (day, product)."""
     scores = _scores(_t(spark, root), [as_date(day)]).select(*SCORE_COLUMNS)
-    path = f"{store_path or store_root(spark)}/quality_scores"
+    path = f"{store_for(spark, root, store_path)}/quality_scores"
     stored = store.upsert_versioned(scores, path, ["score_date", "product_id"])
     return stored.where(F.col("score_date") == F.lit(as_date(day))).select(*SCORE_COLUMNS)
 
@@ -235,7 +235,7 @@ def quality_sla(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY, store_pat
     """Products whose score on ``day`` is below threshold, graded by gap; appended to SLA history."""
     found = _quality_violations(_t(spark, root), [as_date(day)])
     _append_violations(spark, products.violations(found, _empty_freshness(spark), day_end(day)),
-                       "quality__" + as_date(day).isoformat(), store_path)
+                       "quality__" + as_date(day).isoformat(), store_for(spark, root, store_path))
     return found.select("product_id", "product_code", "violation_type", "expected_score", "actual_score",
                         "score_gap", "severity")
 
@@ -264,11 +264,11 @@ def _empty_freshness(spark) -> DataFrame:
     )
 
 
-def _append_violations(spark, found: DataFrame, run_key: str, store_path=None) -> None:
+def _append_violations(spark, found: DataFrame, run_key: str, base: str) -> None:
     rows = found.withColumn("resolved_at", F.lit(None).cast("timestamp_ntz")).withColumn(
         "resolution_note", F.lit(None).cast("string")
     )
-    store.append_run(rows, f"{store_path or store_root(spark)}/sla_violations", "violation_at", run_key)
+    store.append_run(rows, f"{base}/sla_violations", "violation_at", run_key)
 
 
 def freshness_sla(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
@@ -279,7 +279,7 @@ def freshness_sla(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_pat
             "expected_score DOUBLE, actual_score DOUBLE, score_gap DOUBLE"
     )
     _append_violations(spark, products.violations(empty_quality, fresh, as_of),
-                       "freshness__" + as_datetime(as_of).isoformat(), store_path)
+                       "freshness__" + as_datetime(as_of).isoformat(), store_for(spark, root, store_path))
     return fresh.select("product_id", "product_code", "last_update", "delay_hours", "status", "severity")
 
 
@@ -369,14 +369,14 @@ def lifecycle_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_p
     t = _t(spark, root)
     moment = as_datetime(as_of)
     day = moment.date() - dt.timedelta(days=1)
-    base = store_path or store_root(spark)
+    base = store_for(spark, root, store_path)
     drifts = _drifts(t, [moment]).cache()
     stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
     store.replace_versioned(
         lifecycle.drift_reset(stored, drifts, True).withColumn("last_updated", ts_lit(moment)),
         f"{base}/anomaly_baselines",
     )
-    _record_drifts(spark, drifts, moment, reset=True, store_path=base)
+    _record_drifts(spark, drifts, moment, reset=True, base=base)
     store.upsert_versioned(_perf(t, [day]), f"{base}/detector_performance", ["performance_date", "rule_id"])
     scores = _scores(t, [day]).cache()
     store.upsert_versioned(scores.select(*SCORE_COLUMNS), f"{base}/quality_scores", ["score_date", "product_id"])
@@ -407,7 +407,7 @@ def result_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int
     moment = as_datetime(as_of)
     rows = reports.since(t.dq_results, moment - dt.timedelta(days=days))
     counts = reports.export_counts(rows)
-    out = f"{store_path or store_root(spark)}/exports/results__{moment.strftime('%Y%m%dT%H%M%S')}"
+    out = f"{store_for(spark, root, store_path)}/exports/results__{moment.strftime('%Y%m%dT%H%M%S')}"
     rows.write.mode("overwrite").json(f"{out}/results")
     counts.coalesce(1).write.mode("overwrite").json(f"{out}/counts")
     return spark.read.schema("total BIGINT, passed BIGINT, failed BIGINT").json(f"{out}/counts")

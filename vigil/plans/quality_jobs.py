@@ -18,7 +18,7 @@ from vigil.operators import profile as P
 from vigil.operators import reconcile as V
 from vigil.operators import store
 from vigil.operators.routing import channel
-from vigil.session import store_root
+from vigil.session import store_for, store_root
 from vigil.sources import Tables
 
 H24 = dt.timedelta(hours=24)
@@ -144,7 +144,7 @@ def reconciliation_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stor
         F.substring("source_result", 1, 2000).alias("source_preview"),
         F.substring("target_result", 1, 2000).alias("target_preview"),
     )
-    store.append_run(rows, f"{store_path or store_root(spark)}/reconciliation_results", "run_date",
+    store.append_run(rows, f"{store_for(spark, root, store_path)}/reconciliation_results", "run_date",
                      "reconcile__" + moment.isoformat())
     return verdicts
 
@@ -223,7 +223,7 @@ def profile_run(spark: SparkSession, root: str, table: str = "send_log", as_of=D
         profile = profile.withColumn("error", F.lit(None).cast("string")).unionByName(bad, allowMissingColumns=True)
     moment = as_datetime(as_of)
     stored = profile.withColumn("table_name", F.lit(table)).withColumn("collected_at", ts_lit(moment))
-    path = f"{store_path or store_root(spark)}/column_profiles"
+    path = f"{store_for(spark, root, store_path)}/column_profiles"
     store.append_run(stored, path, "collected_at", f"profile__{table}__{moment.isoformat()}")
     return spark.read.parquet(path).where(
         (F.col("table_name") == table) & (F.col("run_key") == f"profile__{table}__{moment.isoformat()}")
@@ -330,7 +330,7 @@ def distribution_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     """Run the four shipped distribution checks and store each verdict with its shares."""
     moment = as_datetime(as_of)
     verdicts = distribution_verdicts(_t(spark, root), moment).withColumn("run_date", ts_lit(moment))
-    path = f"{store_path or store_root(spark)}/distribution_results"
+    path = f"{store_for(spark, root, store_path)}/distribution_results"
     key = "distribution__" + moment.isoformat()
     store.append_run(verdicts, path, "run_date", key)
     stored = spark.read.parquet(path).where(F.col("run_key") == key)

@@ -8,7 +8,9 @@ cluster names for reliable checkpoints).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,3 +64,17 @@ def store_root(spark: SparkSession) -> str:
     if not base:
         base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "vigil")
+
+
+def store_for(spark: SparkSession, data_root: str | None, explicit: str | None = None) -> str:
+    """Store folder for one data set: the engine's store root plus a key of the data set.
+
+    Runs over different data sets therefore never read or replace each other's tables.
+    """
+    if explicit:
+        return explicit.rstrip("/")
+    if not data_root:
+        return store_root(spark)
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(data_root.rstrip("/")) or "data")
+    digest = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:8]
+    return f"{store_root(spark)}/{name}-{digest}"

@@ -33,12 +33,12 @@ def _norm(v, places):
         return round(v, places) + 0.0
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

@@ -34,8 +34,11 @@ def distribution_check(rows: DataFrame, col: str, bands: DataFrame) -> DataFrame
     """
     shares = value_distribution(rows, norm(col)).where(F.col("value").isNotNull())
     total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    # The band list is configuration (a few values); the observed values are not
+    # bounded, so the bands are the broadcast side and every band keeps its row.
     keyed = bands.withColumn("_key", norm("value"))
-    joined = keyed.join(F.broadcast(shares.select(F.col("value").alias("_key"), F.col("pct").alias("_pct"))), "_key", "left")
+    observed = shares.select(F.col("value").alias("_key"), F.col("pct").alias("_pct"))
+    joined = observed.join(F.broadcast(keyed), "_key", "right")
     with_total = joined.crossJoin(total).where(F.col("_total") > 0)
     pct = F.coalesce(F.col("_pct"), F.lit(0.0))
     broken = ~pct.between(F.col("min_pct"), F.col("max_pct"))

@@ -64,6 +64,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet folder written by the engine, or None when it was never written.
+
+    With ``schema`` (partition columns included) a folder whose writes produced no
+    rows yet reads as an empty table instead of failing schema inference.
+    """
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read.option("basePath", path)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
 # ------------------------------------------------------------ run-partitioned history
 
 
@@ -85,9 +99,9 @@ def append_run(df: DataFrame, path: str, month_of: str, run_key: str) -> None:
 
 def read_history(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """A run-partitioned history, without months past its retention cutoff."""
-    if not path_exists(spark, path):
+    df = read_parquet(spark, path, schema)
+    if df is None:
         return None
-    df = spark.read.option("basePath", path).parquet(path)
     cutoff = read_text(spark, f"{path}/_retention_cutoff")
     if cutoff:
         df = df.where(F.col("month") >= F.lit(dt.date.fromisoformat(cutoff.strip())))

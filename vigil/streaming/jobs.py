@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import norm
+from vigil.operators import store
 from vigil.session import store_for
 from vigil.sources.tables import SCHEMAS
 from vigil.streaming.merge import KeyedMerge, run_stream, source_glob
@@ -113,6 +114,7 @@ def send_stats_stream(spark: SparkSession, root: str, store_path: str | None = N
 
 
 BURST_LIMIT = 10
+ALERT_SCHEMA = "recipient_key STRING, hour TIMESTAMP_NTZ, sends_at_alert BIGINT, _epoch BIGINT"
 
 
 def _burst_rows(batch: DataFrame):
@@ -146,14 +148,13 @@ def stream_spam_bursts(spark: SparkSession, source: str, base: str, max_files: i
     original = merge.process
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        from vigil.operators import store
-
         original(batch, epoch_id)
         if not store.path_exists(spark, counts_path):
             return
         crossing = spark.read.parquet(counts_path).where(F.col("sends") > BURST_LIMIT)
-        if store.path_exists(spark, alerts_path):
-            earlier = spark.read.parquet(alerts_path).where(F.col("_epoch") != epoch_id)
+        earlier = store.read_parquet(spark, alerts_path, ALERT_SCHEMA)
+        if earlier is not None:
+            earlier = earlier.where(F.col("_epoch") != epoch_id)
             crossing = crossing.join(earlier.select("recipient_key", "hour"), ["recipient_key", "hour"], "left_anti")
         (crossing.select("recipient_key", "hour", F.col("sends").alias("sends_at_alert"))
          .withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite")

@@ -161,6 +161,20 @@ def test_suite_isolates_broken_rules(spark):
     assert {k: v.value for k, v in fused.items()} == {k: v.value for k, v in single.items()}
 
 
+def test_suite_isolates_rules_failing_at_run_time(spark):
+    df = spark.createDataFrame([(1, None), (2, "x"), (3, "y")], "id INT, s STRING")
+    tables = Tables(spark, frames={"t": df})
+    metrics = {
+        "nulls": row_check("t", F.col("s").isNull()),
+        "boom": row_check("t", F.assert_true(F.col("id") < 2).isNull()),
+        "big": row_check("t", F.col("id") > 1),
+    }
+    for fuse in (True, False):
+        got = {m.rule: m for m in measure(tables, metrics, fuse=fuse, parallelism=2)}
+        assert got["nulls"].value == 1 and got["big"].value == 2
+        assert not got["boom"].ok and got["boom"].value is None
+
+
 def test_sql_rules(spark):
     spark.createDataFrame([(1,), (2,)], "v INT").createOrReplaceTempView("numbers")
     assert sql_value(spark, "SELECT COUNT(*) FROM numbers", AS_OF).value == 2

@@ -113,7 +113,8 @@ DRIFT_COLUMNS = ["rule_id", "recent_mean", "recent_count", "old_mean", "old_std"
 
 def _drifts(t: Tables, moments, threshold=lifecycle.DEFAULT_DRIFT_THRESHOLD) -> DataFrame:
     clocks = anomaly.clocks_frame(t.spark, moments)
-    return lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks, threshold)
+    return lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks, threshold,
+                                  scan_from=lifecycle.drift_scan_start(moments))
 
 
 def _record_drifts(spark, drifts: DataFrame, moment: dt.datetime, reset: bool, base: str) -> None:
@@ -155,8 +156,8 @@ def label_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.label_anomalies(t.dq_results, t.anomaly_feedback)
 
 
-def _perf(t: Tables, days) -> DataFrame:
-    return lifecycle.detector_performance(t.dq_results, t.dq_rules, t.anomaly_feedback, list(days))
+def _perf(t: Tables, days, with_drift: bool = True) -> DataFrame:
+    return lifecycle.detector_performance(t.dq_results, t.dq_rules, t.anomaly_feedback, list(days), with_drift)
 
 
 def detector_performance(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY, store_path: str | None = None) -> DataFrame:
@@ -170,7 +171,7 @@ def detector_performance(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY,
 
 def false_positive_alerts(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY, threshold: float = 0.3) -> DataFrame:
     """Rules whose reviewed detections of ``day`` are mostly false alarms."""
-    perf = _perf(_t(spark, root), [as_date(day)])
+    perf = _perf(_t(spark, root), [as_date(day)], with_drift=False)
     return lifecycle.false_positive_alerts(perf, threshold).drop("performance_date")
 
 
@@ -189,7 +190,7 @@ def weekly_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 def weekly_noisy_rules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Anomaly rules whose pooled reviewed detections of the week are over 30% false alarms."""
-    perf = _perf(_t(spark, root), lifecycle.week_days(as_of))
+    perf = _perf(_t(spark, root), lifecycle.week_days(as_of), with_drift=False)
     return lifecycle.weekly_noisy_rules(perf)
 
 
@@ -316,6 +317,13 @@ def _weekly_quality(t: Tables, as_of) -> DataFrame:
     return products.weekly_quality(scores, trends)
 
 
+def _week_scores(t: Tables, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scores of the week, their trends, and SLA violations, from one scoring plan."""
+    week = lifecycle.week_days(as_of)
+    scores, trends = _trend_span(t, week[0], week[-1])
+    return scores, trends, products.quality_sla(scores)
+
+
 def weekly_quality(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per product over the week: mean and lowest score, latest trend, days below threshold."""
     return _weekly_quality(_t(spark, root), as_of)
@@ -336,11 +344,13 @@ def weekly_sla(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame
 def weekly_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly digest of product quality, SLA violations, drift and noisy detectors."""
     t = _t(spark, root)
-    wq = _weekly_quality(t, as_of)
-    ws = _weekly_sla(t, as_of)
+    scores, trends, low = _week_scores(t, as_of)
+    wq = products.weekly_quality(scores, trends)
+    found = products.violations(low, _freshness(t, as_of), as_of)
+    ws = products.weekly_sla(products.resolve_violations(found, _resolutions(t.spark, None)))
     moments = [day_end(d) for d in lifecycle.week_days(as_of)]
     wd = lifecycle.weekly_drift(_drifts(t, moments))
-    wn = lifecycle.weekly_noisy_rules(_perf(t, lifecycle.week_days(as_of)))
+    wn = lifecycle.weekly_noisy_rules(_perf(t, lifecycle.week_days(as_of), with_drift=False))
     quality = wq.agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("days_below") > 0).alias("low_products"),

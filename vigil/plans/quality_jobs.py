@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +169,9 @@ def profile_completeness(spark: SparkSession, root: str, table: str = "send_log"
 def profile_numeric(spark: SparkSession, root: str, table: str = "send_log") -> DataFrame:
     """Per numeric column: min, max, mean and population standard deviation."""
     df, cols = _profiled(_t(spark, root), table, ["numeric"])
-    return P.column_profile(df, cols).select("column_name", "min_value", "max_value", "mean_value", "std_value")
+    return P.column_profile(df, cols, distinct=False).select(
+        "column_name", "min_value", "max_value", "mean_value", "std_value"
+    )
 
 
 def profile_quartiles(spark: SparkSession, root: str, table: str = "send_log") -> DataFrame:
@@ -186,13 +189,13 @@ def approx_profile_quartiles(spark: SparkSession, root: str, table: str = "send_
 def profile_text(spark: SparkSession, root: str, table: str = "send_log") -> DataFrame:
     """Per text column: shortest, longest and mean length in bytes."""
     df, cols = _profiled(_t(spark, root), table, ["text"])
-    return P.column_profile(df, cols).select("column_name", "min_length", "max_length", "avg_length")
+    return P.column_profile(df, cols, distinct=False).select("column_name", "min_length", "max_length", "avg_length")
 
 
 def profile_datetime(spark: SparkSession, root: str, table: str = "send_log") -> DataFrame:
     """Per timestamp column: earliest, latest and calendar days between them."""
     df, cols = _profiled(_t(spark, root), table, ["datetime"])
-    return P.column_profile(df, cols).select("column_name", "min_date", "max_date", "date_range_days")
+    return P.column_profile(df, cols, distinct=False).select("column_name", "min_date", "max_date", "date_range_days")
 
 
 def profile_top_values(spark: SparkSession, root: str, table: str = "send_log", k: int = 5) -> DataFrame:
@@ -216,7 +219,11 @@ def profile_run(spark: SparkSession, root: str, table: str = "send_log", as_of=D
             good.append(field.name)
         except Exception as exc:
             failed[field.name] = str(exc).splitlines()[0][:500]
-    profile = P.profile_table(df, good)
+    # The value counts feed distinct counts, quartiles and top values; persisting
+    # them shuffles the table's values once. They are recomputed if an executor
+    # holding blocks is lost, and released once the profile is written.
+    counts = P.value_counts(df, good).persist(StorageLevel.MEMORY_AND_DISK)
+    profile = P.profile_table(df, good, counts=counts)
     if failed:
         bad = spark.createDataFrame([(c, "other", e) for c, e in failed.items()],
                                     "column_name STRING, kind STRING, error STRING")
@@ -224,7 +231,10 @@ def profile_run(spark: SparkSession, root: str, table: str = "send_log", as_of=D
     moment = as_datetime(as_of)
     stored = profile.withColumn("table_name", F.lit(table)).withColumn("collected_at", ts_lit(moment))
     path = f"{store_for(spark, root, store_path)}/column_profiles"
-    store.append_run(stored, path, "collected_at", f"profile__{table}__{moment.isoformat()}")
+    try:
+        store.append_run(stored, path, "collected_at", f"profile__{table}__{moment.isoformat()}")
+    finally:
+        counts.unpersist()
     return spark.read.parquet(path).where(
         (F.col("table_name") == table) & (F.col("run_key") == f"profile__{table}__{moment.isoformat()}")
     ).select(*P.RUN_COLUMNS)

@@ -8,12 +8,13 @@ directly, which is how tests and derived inputs plug in.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vigil.sources.files import list_names, path_exists
+
 # Declared column types of every table the engine reads.
 SCHEMAS: dict[str, str] = {
     # Monitored e-mail platform.
@@ -100,20 +101,20 @@ class Tables:
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name!r} has no storage location")
-        return os.path.join(self.root, f"{name}.parquet")
+        return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
         if name in self._frames:
             return True
         if self.root is None:
             return False
-        return os.path.exists(self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     def names(self) -> list[str]:
         """Names of all tables present in this data set."""
         found = set(self._frames)
-        if self.root is not None and os.path.isdir(self.root):
-            for entry in os.listdir(self.root):
+        if self.root is not None:
+            for entry in list_names(self.spark, self.root):
                 if entry.endswith(".parquet"):
                     found.add(entry[: -len(".parquet")])
         return sorted(found)

@@ -43,7 +43,7 @@ def land_send_log(spark: SparkSession, source: str, base: str, max_files: int |
 def send_log_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Land the data set's send log: rejects quarantined, one row per id, by month."""
     base = store_for(spark, root, store_path)
-    return land_send_log(spark, source_glob(root, "send_log"), base)
+    return land_send_log(spark, source_glob(spark, root, "send_log"), base)
 
 
 def _parse_notifications(batch: DataFrame):
@@ -75,7 +75,7 @@ def land_notifications(spark: SparkSession, source: str, base: str, max_files: i
 def notification_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Land provider notifications: payload parsed, replays merged away, by received day."""
     base = store_for(spark, root, store_path)
-    return land_notifications(spark, source_glob(root, "ses_notifications"), base)
+    return land_notifications(spark, source_glob(spark, root, "ses_notifications"), base)
 
 
 # ------------------------------------------------------------------ streaming aggregates
@@ -110,7 +110,7 @@ def stream_send_stats(spark: SparkSession, source: str, base: str, max_files: in
 
 def send_stats_stream(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Per-sender hourly send counts by status, robust to late and replayed rows."""
-    return stream_send_stats(spark, source_glob(root, "send_log"), store_for(spark, root, store_path))
+    return stream_send_stats(spark, source_glob(spark, root, "send_log"), store_for(spark, root, store_path))
 
 
 BURST_LIMIT = 10
@@ -167,7 +167,7 @@ def stream_spam_bursts(spark: SparkSession, source: str, base: str, max_files: i
 
 def spam_burst_stream(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Streaming detection of recipients sent more than 10 messages within one clock hour."""
-    return stream_spam_bursts(spark, source_glob(root, "send_log"), store_for(spark, root, store_path))
+    return stream_spam_bursts(spark, source_glob(spark, root, "send_log"), store_for(spark, root, store_path))
 
 
 def daily_notification_rates(rows: DataFrame) -> DataFrame:
@@ -196,4 +196,4 @@ def stream_notification_rates(spark: SparkSession, source: str, base: str, max_f
 
 def notification_rate_stream(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Daily delivery, bounce and complaint counts and rates per sender, from provider callbacks."""
-    return stream_notification_rates(spark, source_glob(root, "ses_notifications"), store_for(spark, root, store_path))
+    return stream_notification_rates(spark, source_glob(spark, root, "ses_notifications"), store_for(spark, root, store_path))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import store
+from vigil.sources.files import is_dir
 
 
 @dataclass
@@ -102,11 +103,9 @@ def run_stream(
         raise RuntimeError(str(query.exception()))
 
 
-def source_glob(root: str, table: str) -> str:
+def source_glob(spark: SparkSession, root: str, table: str) -> str:
     """A file-source path for a table stored as ``<root>/<table>.parquet`` (file or folder)."""
-    import os
-
-    path = os.path.join(root, f"{table}.parquet")
-    if os.path.isdir(path):
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_dir(spark, path):
         return path
-    return os.path.join(root, f"{table}*.parquet")
+    return f"{root.rstrip('/')}/{table}*.parquet"

@@ -59,6 +59,51 @@ def test_drift_matches_brute_force_over_a_month(spark, request, which):
         assert got[k] == pytest.approx(want[k], rel=1e-9)
 
 
+def _built_history(spark):
+    """Made-up results. Rule 1 runs hourly near 100 and moves to about 200 six days before
+    the clock, so its newest-100 baseline settles on the new level while the 7-day window
+    still holds old values. Rule 2 stays flat, rule 3 shifts too but is inactive, and
+    rule 1 has one failed and one errored run."""
+    rng = np.random.default_rng(7)
+    rows = []
+    start = AS_OF - dt.timedelta(days=40)
+    shift = AS_OF - dt.timedelta(days=6)
+    for hour in range(40 * 24):
+        at = start + dt.timedelta(hours=hour)
+        level = 200.0 if at >= shift else 100.0
+        rows.append((f"a{hour:05d}", 1, at, float(level + rng.normal(0, 1)), "Passed"))
+        rows.append((f"c{hour:05d}", 3, at, level, "Passed"))
+        if hour % 24 == 0:
+            rows.append((f"b{hour:05d}", 2, at, 50.0, "Passed"))
+    rows.append(("a-fail", 1, shift + dt.timedelta(minutes=30), 900.0, "Failed"))
+    rows.append(("a-err", 1, AS_OF - dt.timedelta(days=2, minutes=30), -1.0, "Error"))
+    results = spark.createDataFrame(
+        rows, "execution_id STRING, rule_id BIGINT, run_date TIMESTAMP_NTZ, result_value DOUBLE, result_status STRING"
+    )
+    rules = spark.createDataFrame(
+        [(1, "anomaly", True, None), (2, "anomaly", True, 3.0), (3, "anomaly", False, None)],
+        "id BIGINT, check_type STRING, active_flag BOOLEAN, anomaly_threshold DOUBLE",
+    )
+    return results, rules
+
+
+def test_drift_on_built_history_matches_brute_force(spark):
+    results, rules = _built_history(spark)
+    days = [AS_OF - dt.timedelta(days=i) for i in range(0, 10)]
+    want = {}
+    for d in days:
+        for rid, score in _brute_force_drift(results.toPandas(), rules.toPandas(), d).items():
+            want[(d, rid)] = score
+    assert want and {rid for _, rid in want} == {1}
+    clocks = anomaly.clocks_frame(spark, days)
+    for bound in (None, lifecycle.drift_scan_start(days)):
+        got = {(r["as_of"], r["rule_id"]): r["drift_score"]
+               for r in lifecycle.drift_detect(results, rules, clocks, scan_from=bound).collect()}
+        assert got.keys() == want.keys()
+        for k in want:
+            assert got[k] == pytest.approx(want[k], rel=1e-9)
+
+
 def test_multi_day_performance_equals_single_days(spark, sf):
     t = Tables(spark, sf)
     days = [dt.date(2024, 12, 28), dt.date(2024, 12, 29), dt.date(2024, 12, 30)]

@@ -4,11 +4,13 @@ All rows below are made up for these tests.
 """
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import anomaly, reconcile, retention, routing, store
+from vigil.operators import anomaly, profile, reconcile, retention, routing, store
 from vigil.operators.checks import row_check
 from vigil.operators.suite import measure, sql_value, staged_value
 from vigil.sources import Tables
@@ -236,3 +238,26 @@ def test_run_history_rerun_replaces_its_rows(spark, tmp_path):
     assert store.read_history(spark, path).count() == 2
     store.set_retention_cutoff(spark, path, dt.date(2025, 1, 1))
     assert store.read_history(spark, path).count() == 0
+
+
+def _brute_quartiles(values):
+    present = sorted((v for v in values if v is not None), key=lambda v: (math.isnan(v), v))
+    if not present:
+        return [None, None, None]
+    n = len(present)
+    return [present[math.floor(p * (n - 1))] for p in (0.25, 0.5, 0.75)]
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_exact_quartiles_match_brute_force(spark, ranges):
+    # Made-up column values: a hot value holding a third of the rows, ties, negatives,
+    # both zeros, NULLs and a NaN; a second column is all NULL.
+    rng = np.random.default_rng(3)
+    a = [7.0] * 400 + [float(x) for x in rng.integers(-50, 50, 700)] + [0.0, -0.0, None, None, float("nan")]
+    b = [None] * len(a)
+    df = spark.createDataFrame(list(zip(a, b, range(len(a)))), "a DOUBLE, b DOUBLE, c BIGINT")
+    got = {r["column_name"]: [r["p25"], r["p50"], r["p75"]]
+           for r in profile.exact_quartiles(df, ["a", "b", "c"], partitions=ranges).collect()}
+    assert got["a"] == _brute_quartiles(a)
+    assert got["b"] == [None, None, None]
+    assert got["c"] == _brute_quartiles([float(x) for x in range(len(a))])

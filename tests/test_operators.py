@@ -261,3 +261,23 @@ def test_exact_quartiles_match_brute_force(spark, ranges):
     assert got["a"] == _brute_quartiles(a)
     assert got["b"] == [None, None, None]
     assert got["c"] == _brute_quartiles([float(x) for x in range(len(a))])
+
+
+def test_value_counts_keep_every_distinct_value(spark):
+    # Made-up values of every kind: integers beyond 2**53 that share a double, both zeros
+    # and NaN, decimals, times without and with zone, dates, text and booleans.
+    big = 2**53
+    rows = [
+        (big, 0.0, "1.10", dt.datetime(2024, 3, 31, 2, 30), dt.date(2024, 1, 1), "a", True),
+        (big + 1, -0.0, "1.10", dt.datetime(2024, 3, 31, 3, 30), dt.date(2024, 1, 1), "A", False),
+        (big + 1, float("nan"), "2.00", dt.datetime(2024, 3, 31, 2, 30), dt.date(2024, 1, 2), "a", None),
+        (None, None, None, None, None, None, True),
+    ]
+    df = spark.createDataFrame(
+        rows, "i BIGINT, f DOUBLE, d STRING, t TIMESTAMP_NTZ, day DATE, s STRING, b BOOLEAN"
+    ).withColumn("d", F.col("d").cast("decimal(10,2)"))
+    counts = profile.value_counts(df, df.columns)
+    got = {r["column_name"]: r["distinct_count"] for r in profile.distinct_counts(counts).collect()}
+    assert got == {"i": 2, "f": 2, "d": 2, "t": 2, "day": 2, "s": 2, "b": 2}
+    cells = {(r["column_name"], r["text"]): r["cnt"] for r in counts.where(F.col("text").isNotNull()).collect()}
+    assert cells[("s", "a")] == 2 and cells[("b", "true")] == 2 and cells[("d", "1.10")] == 2

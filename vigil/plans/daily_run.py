@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,6 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
         "action", "result_value", "result_status", "error_detail", "baseline_mean", "baseline_std",
         "z_score", "sample_count",
     )
-    store.append_run(history_rows, f"{root}/dq_results", "run_date", run_id)
     current = verdicts.where((F.col("check_type") == "anomaly") & (F.col("result_status") != "Error")).select(
         "execution_id", "rule_id", "run_date", "result_value"
     )
@@ -150,7 +150,15 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
         .drop("as_of", "window_days")
         .withColumn("last_updated", ts_lit(moment))
     )
-    store.upsert_versioned(baselines, f"{root}/anomaly_baselines", ["rule_id"])
+    # The verdict history and the baseline table are independent writes over the
+    # cached verdicts, so they run as concurrent jobs; both must land before gating.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(store.append_run, history_rows, f"{root}/dq_results", "run_date", run_id),
+            pool.submit(store.upsert_versioned, baselines, f"{root}/anomaly_baselines", ["rule_id"]),
+        ]
+        for w in writes:
+            w.result()
     failed = bool(verdicts.where(F.col("run_failed")).limit(1).count())
     return DailyRun(verdicts, failed, run_id)
 

@@ -85,8 +85,35 @@ def append_run(df: DataFrame, path: str, month_of: str, run_key: str) -> None:
     )
 
 
+# Characters Spark escapes as %XX when it writes a partition value into a folder name.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder_value(value: str) -> str:
+    """A partition value as it appears in the folder name Spark writes for it."""
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
+
+
+def read_run(spark: SparkSession, path: str, run_key: str, month: dt.date) -> DataFrame | None:
+    """The rows one run appended in ``month``, read from that run's folder only.
+
+    Reading the whole history and filtering on ``run_key`` would list every run's
+    files first; this lists one folder however long the history grows.
+    """
+    folder = f"{path}/month={month.isoformat()}/run_key={partition_folder_value(run_key)}"
+    if not path_exists(spark, folder):
+        return None
+    return spark.read.option("basePath", path).parquet(folder)
+
+
 def read_history(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """A run-partitioned history, without months past its retention cutoff."""
+    """A run-partitioned history, without months past its retention cutoff.
+
+    None when nothing was ever stored (runs that produced no rows write no month
+    folder), unless ``schema`` is given, which yields an empty table instead.
+    """
+    if schema is None and not any(n.startswith("month=") for n in list_dirs(spark, path)):
+        return None
     df = read_parquet(spark, path, schema)
     if df is None:
         return None

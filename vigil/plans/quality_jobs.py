@@ -231,13 +231,15 @@ def profile_run(spark: SparkSession, root: str, table: str = "send_log", as_of=D
     moment = as_datetime(as_of)
     stored = profile.withColumn("table_name", F.lit(table)).withColumn("collected_at", ts_lit(moment))
     path = f"{store_for(spark, root, store_path)}/column_profiles"
+    key = f"profile__{table}__{moment.isoformat()}"
     try:
-        store.append_run(stored, path, "collected_at", f"profile__{table}__{moment.isoformat()}")
+        store.append_run(stored, path, "collected_at", key)
     finally:
         counts.unpersist()
-    return spark.read.parquet(path).where(
-        (F.col("table_name") == table) & (F.col("run_key") == f"profile__{table}__{moment.isoformat()}")
-    ).select(*P.RUN_COLUMNS)
+    stored_run = store.read_run(spark, path, key, moment.date().replace(day=1))
+    if stored_run is None:
+        stored_run = spark.read.parquet(path).where(F.col("run_key") == key)
+    return stored_run.where(F.col("table_name") == table).select(*P.RUN_COLUMNS)
 
 
 # Shipped NULL-rate limits: (table, column, maximum NULL rate).
@@ -343,5 +345,7 @@ def distribution_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     path = f"{store_for(spark, root, store_path)}/distribution_results"
     key = "distribution__" + moment.isoformat()
     store.append_run(verdicts, path, "run_date", key)
-    stored = spark.read.parquet(path).where(F.col("run_key") == key)
+    stored = store.read_run(spark, path, key, moment.date().replace(day=1))
+    if stored is None:
+        stored = spark.read.parquet(path).where(F.col("run_key") == key)
     return stored.select("check_name", "result_value", "result_status", "action")

@@ -240,6 +240,21 @@ def test_run_history_rerun_replaces_its_rows(spark, tmp_path):
     assert store.read_history(spark, path).count() == 0
 
 
+def test_read_run_finds_keys_with_escaped_characters(spark, tmp_path):
+    path = str(tmp_path / "hist")
+    assert store.read_history(spark, path) is None
+    spark.createDataFrame([], "x INT, t TIMESTAMP_NTZ").write.mode("overwrite").parquet(path)
+    assert store.read_history(spark, path) is None
+    key = "run 1: a=b/c%d"
+    rows = spark.createDataFrame([(1, AS_OF), (2, AS_OF)], "x INT, t TIMESTAMP_NTZ")
+    store.append_run(rows, path, "t", key)
+    store.append_run(rows.limit(1), path, "t", "other")
+    got = store.read_run(spark, path, key, AS_OF.date().replace(day=1))
+    assert sorted(r["x"] for r in got.collect()) == [1, 2]
+    assert {r["run_key"] for r in got.collect()} == {key}
+    assert store.read_run(spark, path, "missing", AS_OF.date().replace(day=1)) is None
+
+
 def _brute_quartiles(values):
     present = sorted((v for v in values if v is not None), key=lambda v: (math.isnan(v), v))
     if not present:

@@ -296,3 +296,11 @@ def test_value_counts_keep_every_distinct_value(spark):
     assert got == {"i": 2, "f": 2, "d": 2, "t": 2, "day": 2, "s": 2, "b": 2}
     cells = {(r["column_name"], r["text"]): r["cnt"] for r in counts.where(F.col("text").isNotNull()).collect()}
     assert cells[("s", "a")] == 2 and cells[("b", "true")] == 2 and cells[("d", "1.10")] == 2
+
+
+def test_tables_found_through_file_system_uris(spark, sf):
+    local = Tables(spark, sf)
+    uri = Tables(spark, "file://" + sf)
+    assert uri.exists("send_log") and not uri.exists("no_such_table")
+    assert uri.names() == local.names() and "dq_results" in uri.names()
+    assert uri.get("mail_senders").count() == local.get("mail_senders").count()

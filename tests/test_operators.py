@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import anomaly, profile, reconcile, retention, routing, store
+from vigil.operators import anomaly, audit, profile, reconcile, retention, routing, store
 from vigil.operators.checks import row_check
 from vigil.operators.suite import measure, sql_value, staged_value
 from vigil.sources import Tables
@@ -304,3 +304,21 @@ def test_tables_found_through_file_system_uris(spark, sf):
     assert uri.exists("send_log") and not uri.exists("no_such_table")
     assert uri.names() == local.names() and "dq_results" in uri.names()
     assert uri.get("mail_senders").count() == local.get("mail_senders").count()
+
+
+def test_change_audit_classifies_every_kind(spark):
+    # Made-up rule snapshots: an insert, a delete, both flag flips, a SQL edit, a change
+    # from NULL to a value, an untouched row with NULLs, and a flag going from NULL to true.
+    schema = "id BIGINT, sql_statement STRING, action STRING, active_flag BOOLEAN"
+    before = spark.createDataFrame([
+        (1, "a", "fail", True), (2, "b", "warn", True), (3, "c", "warn", False),
+        (4, "d", None, True), (5, "e", None, None), (6, "f", "warn", None), (7, "g", "fail", True),
+    ], schema)
+    after = spark.createDataFrame([
+        (2, "b", "warn", False), (3, "c", "warn", True), (4, "d2", None, True),
+        (5, "e", None, None), (6, "f", "warn", True), (7, "g", "warn", True), (8, "h", "fail", True),
+    ], schema)
+    got = {r["rule_id"]: r["change_type"] for r in audit.rule_change_log(before, after, "tester").collect()}
+    assert got == {1: "DELETE", 2: "DEACTIVATE", 3: "ACTIVATE", 4: "UPDATE", 6: "UPDATE", 7: "UPDATE", 8: "INSERT"}
+    again = audit.rule_change_log(after, after).count()
+    assert again == 0

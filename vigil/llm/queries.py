@@ -7,11 +7,12 @@ the full result.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_search, packing, token_counts, token_files
+from vigil.llm import exact_search, language_id, packing, pseudonyms, token_counts, token_files
 from vigil.llm.storage import shared_path
 
 
@@ -46,3 +47,21 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     terms = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
     vectors = _table(spark, sf_dir, "embeddings").where(finite).select("vec_id", terms.alias("terms"))
     return exact_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the others are held out."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data under pseudonyms.
+
+    The key comes from the setting ``vigil.pseudonym.key``; without it, a new one is drawn for each run.
+    """
+    key = spark.conf.get("vigil.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(_table(spark, sf_dir, "documents"), key.encode())

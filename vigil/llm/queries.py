@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_search, language_id, packing, pseudonyms, token_counts, token_files
+from vigil.llm import exact_search, language_id, packing, pseudonyms, templates, token_counts, token_files
 from vigil.llm.storage import shared_path
 
 
@@ -65,3 +65,9 @@ def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     key = spark.conf.get("vigil.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, sf_dir, "documents"), key.encode())
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, as they are or with other numbers, names or units."""
+    found = templates.leaks(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark").select("item_id", "text"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import exact_search, language_id, packing, pseudonyms, templates, token_counts, token_files
+from vigil.llm.near_duplicates import near_duplicate_classes
 from vigil.llm.storage import shared_path
 
 
@@ -71,3 +72,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that hold benchmark items, as they are or with other numbers, names or units."""
     found = templates.leaks(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark").select("item_id", "text"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to; alone, a document is its own class."""
+    return near_duplicate_classes(_table(spark, sf_dir, "documents")).select("doc_id", "class_id")

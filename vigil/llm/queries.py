@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_search, language_id, packing, pseudonyms, templates, token_counts, token_files
+from vigil.llm import exact_search, language_id, packing, passages, pseudonyms, templates, token_counts, token_files
 from vigil.llm.near_duplicates import near_duplicate_classes
 from vigil.llm.storage import shared_path
 
@@ -77,3 +77,10 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to; alone, a document is its own class."""
     return near_duplicate_classes(_table(spark, sf_dir, "documents")).select("doc_id", "class_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of 20 words or more, and a checksum of those left."""
+    found = passages.without_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))

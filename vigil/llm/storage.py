@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.session import ensure_checkpoint_dir
 
+#: Spark's setting to delete a query's shuffle files as soon as it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A path that no other run uses, in the session's shared folder."""
@@ -21,9 +24,14 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def settled(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written as Parquet to the shared folder and read from there.
 
-    The table stays there for as long as results may be computed from it; it goes with the
-    session's checkpoint folder.
+    The shuffle files behind them are no longer needed and go at once. The table stays for as long
+    as results may be computed from it; it goes with the session's checkpoint folder.
     """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, shared_path(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,10 +19,19 @@ import numpy as np
 #: Unicode's white space, the characters that the split pattern of byte-level vocabularies calls ``\s``.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-#: Marks that are words of their own when they follow a letter.
-MARKS = ".,!?;:"
-#: Pieces that a worker remembers, about 100 MB.
-REMEMBERED = 400_000
+#: A word of Latin letters, with the space before it: one word for the vocabulary too.
+WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)")
+#: Such a word with a line break before it or a mark after it; these are words of their own.
+MARKED = re.compile(f"(\n)?{WORD.pattern}([.,!?;:])?")
+#: Pieces that a worker remembers, about 200 MB.
+REMEMBERED = 1_000_000
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it is printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
 
 
 def cuts_at_spaces(settings: dict) -> bool:
@@ -51,6 +60,7 @@ class Encoder:
         settings = json.loads(text)
         self.special = {t["content"]: t["id"] for t in settings.get("added_tokens", []) if t["special"]}
         self.by_piece = cuts_at_spaces(settings) and len(self.special) == len(settings.get("added_tokens", [])) > 0
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -69,13 +79,18 @@ class Encoder:
             out += [ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)]
         return out
 
-    def _learn(self, pieces: set[str]) -> list[str]:
+    def _learn(self, pieces: set[str]) -> set[str]:
         """Add new pieces to the known ones, and name those added."""
-        stems = {p: p[:-1] for p in pieces if len(p) > 1 and p[-1] in MARKS and p[-2].isascii() and p[-2].isalpha()}
-        wanted = list((pieces - stems.keys() | set(stems.values()) | set(MARKS)).difference(self.known))
-        self.known.update(zip(wanted, self._joined(wanted), strict=True))
-        self.known.update({p: self.known[s] + self.known[p[-1]] for p, s in stems.items()})
-        return [*wanted, *stems]
+        marked = {p: m.groups() for p in pieces if (m := MARKED.fullmatch(p))}
+        parts = {x for groups in marked.values() for x in groups if x} | (pieces - marked.keys())
+        new = parts.difference(self.known)
+        words = [p for p in new if WORD.fullmatch(p)]
+        others = list(new.difference(words))
+        merge = self.tokenizer.model.tokenize
+        self.known.update((w, array("I", [t.id for t in merge(w.encode().decode("latin-1").translate(self.letters))]).tobytes()) for w in words)
+        self.known.update(zip(others, self._joined(others), strict=True))
+        self.known.update((p, b"".join(self.known[x] for x in groups if x)) for p, groups in marked.items())
+        return new | marked.keys()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""

@@ -5,7 +5,9 @@ DataFrame functions only. Items have 64-bit ids; ``members`` rows say which item
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import settled
@@ -22,6 +24,7 @@ def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
     that were changed here and there stay closer to their original than to each other, and the
     original meets the most of them.
     """
+    members = settled(members.distinct(), "buckets")
     sized = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = settled(members.join(sized, "bucket"), "shared-buckets")
     small = shared.where(F.col("n") <= all_pairs).select("bucket", "id")
@@ -33,13 +36,16 @@ def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
     return near.union(far).distinct()
 
 
-def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs whose Jaccard similarity is at least ``least``. ``sets``: ``id`` and ``items``, an array without repeats."""
-    left = sets.select(F.col("id").alias("a"), F.col("items").alias("a_items"))
-    right = sets.select(F.col("id").alias("b"), F.col("items").alias("b_items"))
-    both = F.size(F.array_intersect("a_items", "b_items"))
-    share = both / (F.size("a_items") + F.size("b_items") - both)
-    return pairs.join(left, "a").join(right, "b").where(share >= least).select("a", "b")
+def similar(pairs: DataFrame, contents: DataFrame, least: float, items: Callable[[str], Column] = F.col) -> DataFrame:
+    """The pairs whose Jaccard similarity is at least ``least``.
+
+    ``contents`` has ``id``, ``content`` and ``n``. ``items`` makes an array from the name of a
+    content column, by default the column itself; ``n`` is its number of different items.
+    """
+    a, b = (contents.select(F.col("id").alias(x), F.col("content").alias(f"{x}_content"), F.col("n").alias(f"{x}_n")) for x in "ab")
+    both = F.size(F.array_intersect(items("a_content"), items("b_content")))
+    # both / (a + b - both) >= least, with the costly number once
+    return pairs.join(a, "a").join(b, "b").where(both >= least / (1 + least) * (F.col("a_n") + F.col("b_n")) - 1e-9).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:

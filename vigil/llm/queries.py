@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_search, language_id, packing, passages, pseudonyms, templates, token_counts, token_files
+from vigil.llm import exact_search, fuzzy_lines, language_id, packing, passages, pseudonyms, templates, token_counts, token_files
 from vigil.llm.near_duplicates import near_duplicate_classes
 from vigil.llm.storage import shared_path
 
@@ -84,3 +84,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = passages.without_repeats(_table(spark, sf_dir, "documents"))
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def distinct_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier one, and how many it lost."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return fuzzy_lines.without_repeated_lines(docs, "n_removed")

@@ -72,9 +72,9 @@ def on_day(col: str | Column, day) -> Column:
 
 
 def norm(col: str | Column) -> Column:
-    """Comparison key for free text: surrounding spaces trimmed, lower-cased."""
+    """Comparison key for free text: surrounding white space trimmed, lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(" \t\n\r\x0b\x0c")))
 
 
 def count_where(cond: Column) -> Column:

@@ -156,10 +156,13 @@ def matching_pairs(left: DataFrame, left_key: Column, right: DataFrame, right_ke
 
 
 def without_partner(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
-    """Rows of ``left`` whose key matches no ``right`` key; a NULL key never matches."""
+    """Rows of ``left`` whose key matches no ``right`` key; a NULL key never matches.
+
+    Left rows are counted per key first, so a hot key reaches the join as one row.
+    """
     keys = right.select(right_key.alias("k")).where(F.col("k").isNotNull()).distinct()
-    probe = left.select(left_key.alias("k"))
-    return _one(probe.join(keys, "k", "left_anti"), F.count(F.lit(1)))
+    probe = left.select(left_key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+    return _one(probe.join(keys, "k", "left_anti"), F.coalesce(F.sum("rows"), F.lit(0)))
 
 
 def orphans(

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.functions import as_datetime, ts_lit
+from vigil.functions import as_datetime, day_start, ts_lit
 
 # Shipped data products: (id, code, table, freshness SLA hours or None, minimum score).
 PRODUCTS = [
@@ -48,7 +48,9 @@ def quality_score(results: DataFrame, products: DataFrame, days: list[dt.date])
     """
     spark = results.sparkSession
     day_frame = spark.createDataFrame([(d,) for d in days], "score_date DATE")
-    rows = results.withColumn("score_date", F.to_date("run_date")).join(
+    first, last = min(days, default=dt.date.max), max(days, default=dt.date.min)
+    span = (F.col("run_date") >= ts_lit(day_start(first))) & (F.col("run_date") < ts_lit(day_start(last)) + F.expr("INTERVAL 1 DAY"))
+    rows = results.where(span).withColumn("score_date", F.to_date("run_date")).join(
         F.broadcast(day_frame), "score_date", "left_semi"
     )
     action = F.coalesce(F.col("action"), F.lit("fail"))
@@ -144,7 +146,7 @@ def freshness_sla(tables: dict[str, DataFrame | None], products: list, as_of) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    delay = (F.unix_micros(moment.cast("timestamp")) - F.unix_micros(F.col("last_update").cast("timestamp"))) / 3.6e9
+    delay = F.timestamp_diff("MICROSECOND", F.col("last_update"), moment) / 3.6e9
     out = out.withColumn("delay_hours", delay)
     sla_h = F.col("sla_hours")
     status = F.when(F.col("last_update").isNull(), "unknown").when(F.col("delay_hours") > sla_h, "violated").otherwise("ok")

@@ -72,17 +72,28 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 def append_run(df: DataFrame, path: str, month_of: str, run_key: str) -> None:
     """Append a run's rows, partitioned by the month of ``month_of``.
 
-    Re-running with the same ``run_key`` replaces that run's partitions only.
+    Re-running with the same ``run_key`` replaces all rows of that run, also when the
+    rerun has fewer months or none: months it no longer has rows for become empty.
     """
+    spark = df.sparkSession
     rows = df.withColumn("month", F.trunc(F.col(month_of), "month")).withColumn(
         "run_key", F.lit(run_key)
     )
+    folder = f"run_key={partition_folder_value(run_key)}"
+    earlier = {m for m in list_dirs(spark, path) if m.startswith("month=") and path_exists(spark, f"{path}/{m}/{folder}")}
+    if earlier:
+        rows = rows.cache()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "run_key")
         .parquet(path)
     )
+    if earlier:
+        kept = {f"month={r['month']}" for r in rows.select("month").distinct().collect()}
+        for month in earlier - kept:
+            rows.drop("month", "run_key").limit(0).write.mode("overwrite").parquet(f"{path}/{month}/{folder}")
+        rows.unpersist()
 
 
 # Characters Spark escapes as %XX when it writes a partition value into a folder name.
@@ -172,7 +183,7 @@ def upsert(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> Da
     if current is None:
         return updates
     kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(updates.select(*current.columns), allowMissingColumns=True)
+    return kept.unionByName(updates, allowMissingColumns=True)
 
 
 def upsert_versioned(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from vigil.functions import DEFAULT_AS_OF, as_datetime, ts_lit
 from vigil.operators import anomaly, store
 from vigil.operators.routing import channel
 from vigil.operators.suite import measure
-from vigil.plans.mail_pack import PACK
+from vigil.plans.mail_pack import PACK, PLATFORM_TABLES
 from vigil.session import store_for
 from vigil.sources import Tables
 
@@ -49,12 +49,16 @@ def run_id_for(as_of) -> str:
     return "scheduled__" + as_datetime(as_of).isoformat()
 
 
-def _execution_id(run_id: str, rule_id: int) -> str:
+def execution_id(run_id: str, rule_id: int) -> str:
     return hashlib.sha256(f"{run_id}|rule|{rule_id}".encode()).hexdigest()[:24]
 
 
 def rules_in_scope(tables: Tables, names: list[str] | None = None) -> list:
-    """Active shipped rules whose checks can read this data set (definitions are small)."""
+    """Active shipped rules on the mail platform's tables, and on others where they exist.
+
+    A rule stays in scope when a table of the platform is missing: it then can't be evaluated,
+    which is a verdict too.
+    """
     lo, hi = SHIPPED_IDS
     defs = (
         tables.dq_rules.where(F.col("id").between(lo, hi) & F.coalesce(F.col("active_flag"), F.lit(False)))
@@ -66,13 +70,23 @@ def rules_in_scope(tables: Tables, names: list[str] | None = None) -> list:
         rule = PACK.get(d["rule_name"])
         if rule is None or (names is not None and d["rule_name"] not in names):
             continue
-        if all(tables.exists(t) for t in rule.reads):
+        if all(t in PLATFORM_TABLES or tables.exists(t) for t in rule.reads):
             keep.append(d)
     return keep
 
 
-def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None) -> DataFrame:
-    """Verdicts of the rules in scope, anomaly rules scored; nothing is written."""
+def recorded_resets(spark: SparkSession, base: str, as_of) -> DataFrame | None:
+    """Baseline resets recorded before ``as_of`` (``rule_id``, ``reset_at``); None if there is no record."""
+    events = store.read_history(spark, f"{base}/drift_log")
+    if events is None:
+        return None
+    return events.where(F.col("reset_performed") & (F.col("drift_detected_at") < ts_lit(as_of))).select(
+        "rule_id", F.col("drift_detected_at").alias("reset_at")
+    )
+
+
+def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None, resets: DataFrame | None = None) -> DataFrame:
+    """Verdicts of the rules in scope, anomaly rules scored on history since their latest reset; nothing is written."""
     spark = tables.spark
     moment = as_datetime(as_of)
     defs = rules_in_scope(tables, names)
@@ -89,7 +103,7 @@ def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None
     base = spark.createDataFrame(rows, VERDICT_SCHEMA)
     run_id = run_id_for(moment)
     exec_ids = spark.createDataFrame(
-        [(d["id"], _execution_id(run_id, d["id"])) for d in defs], "rule_id BIGINT, execution_id STRING"
+        [(d["id"], execution_id(run_id, d["id"])) for d in defs], "rule_id BIGINT, execution_id STRING"
     )
     base = base.join(exec_ids, "rule_id").withColumn("run_date", ts_lit(moment))
     errored = F.col("error_detail").isNotNull()
@@ -97,7 +111,7 @@ def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None
         "execution_id", "rule_id", "run_date", "result_value"
     )
     history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
-    scored = anomaly.zscore(current.withColumn("as_of", ts_lit(moment)), history, tables.dq_rules, moment).select(
+    scored = anomaly.zscore(current.withColumn("as_of", ts_lit(moment)), history, tables.dq_rules, moment, resets).select(
         "execution_id", "anomaly_status", "baseline_mean", "baseline_std", "z_score", "sample_count"
     )
     out = base.join(scored, "execution_id", "left")
@@ -127,7 +141,8 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     root = store_for(spark, tables.root, store_path)
     moment = as_datetime(as_of)
     run_id = run_id_for(moment)
-    verdicts = _with_gate(evaluate(tables, moment)).cache()
+    resets = recorded_resets(spark, root, moment)
+    verdicts = _with_gate(evaluate(tables, moment, resets=resets)).cache()
     history_rows = verdicts.select(
         "execution_id",
         F.lit(suite).alias("suite"),
@@ -144,7 +159,7 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     )
     history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
     baselines = (
-        anomaly.baseline(current.withColumn("as_of", ts_lit(moment)), history, moment)
+        anomaly.baseline(current.withColumn("as_of", ts_lit(moment)), history, moment, resets)
         .drop("as_of", "window_days")
         .withColumn("last_updated", ts_lit(moment))
     )

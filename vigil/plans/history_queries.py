@@ -118,12 +118,20 @@ def _drifts(t: Tables, moments, threshold=lifecycle.DEFAULT_DRIFT_THRESHOLD) ->
 
 
 def _record_drifts(spark, drifts: DataFrame, moment: dt.datetime, reset: bool, base: str) -> None:
+    """One event per drifting rule; looking for drift and resetting keep events of their own."""
     events = drifts.select(
         "rule_id", F.lit("mean_shift").alias("drift_type"), ts_lit(moment).alias("drift_detected_at"),
         "old_mean", "old_std", "old_sample_count", "drift_score", F.lit(reset).alias("reset_performed"),
     )
     store.append_run(events, f"{base}/drift_log", "drift_detected_at",
-                     "drift__" + moment.isoformat())
+                     ("drift_reset__" if reset else "drift__") + moment.isoformat())
+
+
+def _reset_baselines(stored: DataFrame, drifts: DataFrame, auto_reset: bool, moment: dt.datetime, base: str) -> DataFrame:
+    """Publish the baselines of all rules, those of drifting ones reset; returns them with the ``reset`` flag."""
+    out = lifecycle.drift_reset(stored, drifts, auto_reset).cache()
+    store.replace_versioned(out.select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated")), f"{base}/anomaly_baselines")
+    return out
 
 
 def drift_detect(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 2.0,
@@ -143,11 +151,10 @@ def drift_reset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, auto_reset:
     moment = as_datetime(as_of)
     stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
     drifts = _drifts(t, [moment])
-    out = lifecycle.drift_reset(stored, drifts, auto_reset)
     base = store_for(spark, root, store_path)
-    version = store.replace_versioned(out.withColumn("last_updated", ts_lit(moment)), f"{base}/anomaly_baselines")
+    out = _reset_baselines(stored, drifts, auto_reset, moment, base)
     _record_drifts(spark, drifts, moment, reset=auto_reset, base=base)
-    return spark.read.parquet(f"{base}/anomaly_baselines/v={version}").drop("last_updated")
+    return out
 
 
 def label_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -235,8 +242,7 @@ def _quality_violations(t: Tables, days) -> DataFrame:
 def quality_sla(spark: SparkSession, root: str, day=DEFAULT_SCORE_DAY, store_path: str | None = None) -> DataFrame:
     """Products whose score on ``day`` is below threshold, graded by gap; appended to SLA history."""
     found = _quality_violations(_t(spark, root), [as_date(day)])
-    _append_violations(spark, products.violations(found, _empty_freshness(spark), day_end(day)),
-                       "quality__" + as_date(day).isoformat(), store_for(spark, root, store_path))
+    _append_quality(found, as_date(day), store_for(spark, root, store_path))
     return found.select("product_id", "product_code", "violation_type", "expected_score", "actual_score",
                         "score_gap", "severity")
 
@@ -265,22 +271,33 @@ def _empty_freshness(spark) -> DataFrame:
     )
 
 
-def _append_violations(spark, found: DataFrame, run_key: str, base: str) -> None:
-    rows = found.withColumn("resolved_at", F.lit(None).cast("timestamp_ntz")).withColumn(
-        "resolution_note", F.lit(None).cast("string")
+def _empty_quality(spark) -> DataFrame:
+    return spark.createDataFrame(
+        [], "score_date DATE, product_id INT, product_code STRING, violation_type STRING, severity STRING, "
+            "expected_score DOUBLE, actual_score DOUBLE, score_gap DOUBLE"
     )
-    store.append_run(rows, f"{base}/sla_violations", "violation_at", run_key)
+
+
+def _append_violations(found: DataFrame, run_key: str, base: str, resolutions: DataFrame | None = None) -> None:
+    """Store violations under a key of their kind and time, so that every job that finds them writes the same rows."""
+    given = _resolutions(found.sparkSession, None) if resolutions is None else resolutions
+    store.append_run(products.resolve_violations(found, given), f"{base}/sla_violations", "violation_at", run_key)
+
+
+def _append_quality(found: DataFrame, day: dt.date, base: str, resolutions: DataFrame | None = None) -> None:
+    rows = products.violations(found, _empty_freshness(found.sparkSession), day_end(day))
+    _append_violations(rows, "quality__" + day.isoformat(), base, resolutions)
+
+
+def _append_freshness(fresh: DataFrame, as_of, base: str, resolutions: DataFrame | None = None) -> None:
+    rows = products.violations(_empty_quality(fresh.sparkSession), fresh, as_of)
+    _append_violations(rows, "freshness__" + as_datetime(as_of).isoformat(), base, resolutions)
 
 
 def freshness_sla(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
     """Age of each SLA product table's newest row against its allowed hours; violations stored."""
     fresh = _freshness(_t(spark, root), as_of)
-    empty_quality = spark.createDataFrame(
-        [], "score_date DATE, product_id INT, product_code STRING, violation_type STRING, severity STRING, "
-            "expected_score DOUBLE, actual_score DOUBLE, score_gap DOUBLE"
-    )
-    _append_violations(spark, products.violations(empty_quality, fresh, as_of),
-                       "freshness__" + as_datetime(as_of).isoformat(), store_for(spark, root, store_path))
+    _append_freshness(fresh, as_of, store_for(spark, root, store_path))
     return fresh.select("product_id", "product_code", "last_update", "delay_hours", "status", "severity")
 
 
@@ -297,10 +314,15 @@ def _resolutions(spark, resolutions) -> DataFrame:
     return spark.createDataFrame(rows, RESOLUTION_SCHEMA)
 
 
-def resolve_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, resolutions=None) -> DataFrame:
-    """Current SLA violations with the latest matching resolution time and note."""
-    t = _t(spark, root)
-    resolved = products.resolve_violations(_current_violations(t, as_of), _resolutions(spark, resolutions))
+def resolve_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, resolutions=None,
+                       store_path: str | None = None) -> DataFrame:
+    """Current SLA violations with the latest matching resolution time and note, stored with them."""
+    t, given = _t(spark, root), _resolutions(spark, resolutions)
+    day, base = as_datetime(as_of).date() - dt.timedelta(days=1), store_for(spark, root, store_path)
+    quality, fresh = _quality_violations(t, [day]), _freshness(t, as_of)
+    _append_quality(quality, day, base, given)
+    _append_freshness(fresh, as_of, base, given)
+    resolved = products.resolve_violations(products.violations(quality, fresh, as_of), given)
     return resolved.select("product_id", "violation_type", "severity", "resolved_at", "resolution_note")
 
 
@@ -382,17 +404,14 @@ def lifecycle_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_p
     base = store_for(spark, root, store_path)
     drifts = _drifts(t, [moment]).cache()
     stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
-    store.replace_versioned(
-        lifecycle.drift_reset(stored, drifts, True).withColumn("last_updated", ts_lit(moment)),
-        f"{base}/anomaly_baselines",
-    )
+    _reset_baselines(stored, drifts, True, moment, base).unpersist()
     _record_drifts(spark, drifts, moment, reset=True, base=base)
     store.upsert_versioned(_perf(t, [day]), f"{base}/detector_performance", ["performance_date", "rule_id"])
     scores = _scores(t, [day]).cache()
     store.upsert_versioned(scores.select(*SCORE_COLUMNS), f"{base}/quality_scores", ["score_date", "product_id"])
     fresh = _freshness(t, moment).cache()
-    found = products.violations(products.quality_sla(scores), fresh, moment)
-    _append_violations(spark, found, "lifecycle__" + moment.isoformat(), base)
+    _append_quality(products.quality_sla(scores), day, base)
+    _append_freshness(fresh, moment, base)
     counts = (
         drifts.agg(F.count(F.lit(1)).alias("drifts"))
         .crossJoin(scores.agg(F.count_if(F.col("is_below_threshold")).alias("low_products")))

@@ -26,6 +26,12 @@ REQUIRED_TABLES = [
     "ses_notifications", "rate_limit_log",
 ]
 
+# The mail platform's tables that a data set always has; a check reports it when one is missing.
+PLATFORM_TABLES = (
+    "send_log", "mail_senders", "blocked_domains", "suppression_list", "unsubscribe_tokens",
+    "send_queue", "send_queue_log", "verify_jobs", "ses_notifications",
+)
+
 # Where a platform table is stored under another name in a data set.
 PLATFORM_ALIASES = {
     "senders": "mail_senders",

@@ -35,11 +35,10 @@ def purge_suite(spark: SparkSession, tables: Tables, operations: list[str], as_o
             store.replace_versioned(retention.kept_rows(df, expired), f"{base}/tables/{policy.table}")
             log.append((name, policy.table, removed, "Success", None))
         except Exception as exc:
-            log.append((name, policy.table, 0, "Error", str(exc).splitlines()[0][:2000]))
-    out = spark.createDataFrame(log, PURGE_LOG_SCHEMA)
-    store.append_run(out.withColumn("executed_at", ts_lit(moment)), f"{base}/purge_log", "executed_at",
-                     "purge__" + moment.isoformat())
-    return out
+            log.append((name, policy.table, 0, "Error", str(exc)))
+        row = spark.createDataFrame(log[-1:], PURGE_LOG_SCHEMA).withColumn("executed_at", ts_lit(moment))
+        store.append_run(row, f"{base}/purge_log", "executed_at", f"{name}__{moment.isoformat()}")
+    return spark.createDataFrame(log, PURGE_LOG_SCHEMA)
 
 
 def removed_count(df: DataFrame, expired) -> int:

@@ -9,7 +9,7 @@ from vigil.functions import norm
 from vigil.operators import store
 from vigil.session import store_for
 from vigil.sources.tables import SCHEMAS
-from vigil.streaming.merge import KeyedMerge, run_stream, source_glob
+from vigil.streaming.merge import KeyedMerge, read_or_empty, run_stream, source_glob
 
 SEND_LOG_COLUMNS = ["id", "sender_id", "recipient", "status", "provider", "error_msg", "sent_at", "inserted_at"]
 
@@ -17,8 +17,17 @@ SEND_LOG_COLUMNS = ["id", "sender_id", "recipient", "status", "provider", "error
 PAYLOAD_SCHEMA = "notificationType STRING, mail STRUCT<destination: ARRAY<STRING>>"
 
 
-def _drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop("_epoch")
+LANDED_SENDS = SCHEMAS["send_log"] + ", month DATE"
+LANDED_NOTIFICATIONS = (
+    "notification_id STRING, sender_id BIGINT, notif_type STRING, recipient STRING, received_at TIMESTAMP_NTZ, "
+    "payload_type STRING, destination ARRAY<STRING>, received_day DATE"
+)
+HOURLY_SENDS = "sender_id BIGINT, hour TIMESTAMP_NTZ, sends BIGINT, sent BIGINT, failed BIGINT, skipped BIGINT, other BIGINT, day DATE"
+BURSTS = "recipient_key STRING, hour TIMESTAMP_NTZ, sends BIGINT, day DATE"
+DAILY_RATES = (
+    "sender_id BIGINT, notifications BIGINT, deliveries BIGINT, bounces BIGINT, complaints BIGINT, "
+    "bounce_rate DOUBLE, complaint_rate DOUBLE, day DATE"
+)
 
 
 # ------------------------------------------------------------------ landing
@@ -37,7 +46,7 @@ def land_send_log(spark: SparkSession, source: str, base: str, max_files: int |
         clean=_clean_sends, quarantine_path=f"{base}/quarantine/send_log",
     )
     run_stream(spark, source, SCHEMAS["send_log"], merge, f"{base}/checkpoints/send_log_landing", max_files)
-    return _drop_internal(merge.landed()).select(*SEND_LOG_COLUMNS, "month")
+    return read_or_empty(spark, merge.landed_path, LANDED_SENDS).select(*SEND_LOG_COLUMNS, "month")
 
 
 def send_log_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -47,7 +56,8 @@ def send_log_landing(spark: SparkSession, root: str, store_path: str | None = No
 
 
 def _parse_notifications(batch: DataFrame):
-    payload = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    valid = F.try_parse_json("payload").isNotNull()  # strict, where from_json also takes broken texts
+    payload = F.when(valid, F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}))
     parsed = batch.withColumn("_p", payload).select(
         "notification_id", "sender_id", "notif_type", "recipient", "received_at",
         F.to_date("received_at").alias("received_day"),
@@ -69,7 +79,7 @@ def land_notifications(spark: SparkSession, source: str, base: str, max_files: i
         clean=_parse_notifications,
     )
     run_stream(spark, source, SCHEMAS["ses_notifications"], merge, f"{base}/checkpoints/notification_landing", max_files)
-    return _drop_internal(merge.landed()).select(*NOTIFICATION_COLUMNS)
+    return read_or_empty(spark, merge.landed_path, LANDED_NOTIFICATIONS).select(*NOTIFICATION_COLUMNS)
 
 
 def notification_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -103,7 +113,7 @@ def stream_send_stats(spark: SparkSession, source: str, base: str, max_files: in
         clean=_sends_with_time, aggregate=hourly_send_stats, aggregate_path=f"{base}/streams/send_stats/hourly",
     )
     run_stream(spark, source, SCHEMAS["send_log"], merge, f"{base}/checkpoints/send_stats", max_files)
-    return spark.read.parquet(f"{base}/streams/send_stats/hourly").select(
+    return read_or_empty(spark, f"{base}/streams/send_stats/hourly", HOURLY_SENDS).select(
         "sender_id", "hour", "sends", "sent", "failed", "skipped", "other"
     )
 
@@ -147,22 +157,24 @@ def stream_spam_bursts(spark: SparkSession, source: str, base: str, max_files: i
     )
     original = merge.process
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        original(batch, epoch_id)
-        if not store.path_exists(spark, counts_path):
-            return
-        crossing = spark.read.parquet(counts_path).where(F.col("sends") > BURST_LIMIT)
+    def process(batch: DataFrame, epoch_id: int) -> list:
+        touched = original(batch, epoch_id)
+        if not touched:
+            return touched
+        crossing = merge.within(spark.read.parquet(counts_path), touched).where(F.col("sends") > BURST_LIMIT)
         earlier = store.read_parquet(spark, alerts_path, ALERT_SCHEMA)
         if earlier is not None:
-            earlier = earlier.where(F.col("_epoch") != epoch_id)
+            first = F.lit(min(touched)).cast("timestamp_ntz")
+            earlier = earlier.where((F.col("_epoch") != epoch_id) & (F.col("hour") >= first))
             crossing = crossing.join(earlier.select("recipient_key", "hour"), ["recipient_key", "hour"], "left_anti")
         (crossing.select("recipient_key", "hour", F.col("sends").alias("sends_at_alert"))
          .withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(alerts_path))
+        return touched
 
     merge.process = process
     run_stream(spark, source, SCHEMAS["send_log"], merge, f"{base}/checkpoints/spam_bursts", max_files)
-    return spark.read.parquet(counts_path).where(F.col("sends") > BURST_LIMIT).select("recipient_key", "hour", "sends")
+    return read_or_empty(spark, counts_path, BURSTS).where(F.col("sends") > BURST_LIMIT).select("recipient_key", "hour", "sends")
 
 
 def spam_burst_stream(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -189,7 +201,7 @@ def stream_notification_rates(spark: SparkSession, source: str, base: str, max_f
         aggregate=daily_notification_rates, aggregate_path=f"{base}/streams/notification_rates/daily",
     )
     run_stream(spark, source, SCHEMAS["ses_notifications"], merge, f"{base}/checkpoints/notification_rates", max_files)
-    return spark.read.parquet(f"{base}/streams/notification_rates/daily").select(
+    return read_or_empty(spark, f"{base}/streams/notification_rates/daily", DAILY_RATES).select(
         "sender_id", "day", "notifications", "deliveries", "bounces", "complaints", "bounce_rate", "complaint_rate"
     )
 

@@ -39,6 +39,10 @@ class KeyedMerge:
     aggregate: Callable[[DataFrame], DataFrame] | None = None
     aggregate_path: str | None = None
 
+    def within(self, df: DataFrame, touched: list) -> DataFrame:
+        """The rows of ``df`` in the touched partitions."""
+        return self._in(df, touched)
+
     def landed(self) -> DataFrame | None:
         if not store.path_exists(self.spark, self.landed_path):
             return None
@@ -54,7 +58,15 @@ class KeyedMerge:
             cond = cond | F.col(self.partition).isNull()
         return df.where(cond)
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
+    def process(self, batch: DataFrame, epoch_id: int) -> list:
+        """Merge one micro-batch; returns the partitions that it touched."""
+        batch = batch.persist()
+        try:
+            return self._merge(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, epoch_id: int) -> list:
         rows, rejected = (self.clean(batch) if self.clean else (batch, None))
         if rejected is not None and self.quarantine_path:
             (rejected.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite")
@@ -62,7 +74,7 @@ class KeyedMerge:
         rows = rows.withColumn(self.partition, self.partition_expr).dropDuplicates(self.key)
         touched = self._touched(rows)
         if not touched:
-            return
+            return []
         existing = self.landed()
         if existing is not None:
             earlier = self._in(existing, touched).where(F.col("_epoch") != epoch_id)
@@ -74,6 +86,7 @@ class KeyedMerge:
             current = self._in(self.landed(), touched)
             (self.aggregate(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.partition).parquet(self.aggregate_path))
+        return touched
 
 
 def run_stream(
@@ -93,7 +106,7 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_path)
     query = (
-        stream.writeStream.foreachBatch(merge.process)
+        stream.writeStream.foreachBatch(lambda batch, epoch_id: merge.process(batch, epoch_id) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,6 +116,12 @@ def run_stream(
         raise RuntimeError(str(query.exception()))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream keeps; empty if no row has reached it yet."""
+    found = store.read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def source_glob(spark: SparkSession, root: str, table: str) -> str:
     """A file-source path for a table stored as ``<root>/<table>.parquet`` (file or folder)."""
     path = f"{root.rstrip('/')}/{table}.parquet"

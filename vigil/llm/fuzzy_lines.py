@@ -52,7 +52,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = _lines(docs.select("doc_id", "text"))
     pairs = settled(bucket_pairs(_buckets(lines)), "line-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("content"))
+    once = lines.groupBy("id").agg(F.first("line").alias("content"))  # copies meet in their tasks before they are shuffled
+    texts = once.join(wanted.hint("shuffle_hash"), "id", "left_semi")
     contents = settled(texts.withColumn("n", F.size(F.array_distinct(_shingles("content")))), "lines")
     roots = components(similar(pairs, contents, similarity, _shingles))
     places = lines.drop("line").join(roots, "id", "left").select("of_doc", "of_text", "at", F.coalesce("root", "id").alias("root"))

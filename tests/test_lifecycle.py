@@ -40,12 +40,12 @@ def _brute_force_drift(results: pd.DataFrame, rules: pd.DataFrame, as_of: dt.dat
     return out
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_drift_matches_brute_force_over_a_month(spark, request, which):
+@pytest.mark.parametrize(("which", "clock"), [("sf", (23, 59, 59)), ("odd", (23, 59, 59)), ("sf", (0, 0, 0)), ("sf", (10, 0, 0))])
+def test_drift_matches_brute_force_over_a_month(spark, request, which, clock):
     t = Tables(spark, request.getfixturevalue(which))
     results = t.dq_results.toPandas()
     rules = t.dq_rules.toPandas()
-    days = [AS_OF - dt.timedelta(days=i) for i in range(0, 60, 3)]
+    days = [dt.datetime.combine(AS_OF.date(), dt.time(*clock)) - dt.timedelta(days=i) for i in range(0, 60, 3)]
     clocks = anomaly.clocks_frame(spark, days)
     got = {}
     for r in lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks).collect():

@@ -191,3 +191,22 @@ def rule_change_history(changes: DataFrame, n: int = 20, preview: int = 100) ->
 def purge_history(log: DataFrame, day) -> DataFrame:
     """What the purges of a day removed."""
     return log.where(on_day("executed_at", day))
+
+
+def rule_incidents(results: DataFrame) -> DataFrame:
+    """Unbroken series of failed or broken runs of a rule, with their opening and recovery.
+
+    Runs are taken in order of time, ties by execution id; skipped ones don't count. An
+    incident is open (``resolved_at`` NULL) until a passed run follows it.
+    """
+    runs = results.where(F.col("result_status") != "Skipped")
+    good = F.col("result_status") == "Passed"
+    order = Window.partitionBy("rule_id").orderBy("run_date", "execution_id")
+    series = F.count_if(good).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    recovery = F.first(F.when(good, F.col("run_date")), ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    bad = runs.select("rule_id", "execution_id", "run_date", "result_status", series.alias("series"), recovery.alias("resolved_at")).where(~good)
+    return bad.groupBy("rule_id", "series").agg(
+        F.min_by("execution_id", F.struct("run_date", "execution_id")).alias("first_execution_id"),
+        F.min("run_date").alias("opened_at"), F.max("run_date").alias("last_bad_at"), F.min("resolved_at").alias("resolved_at"),
+        F.count("*").alias("bad_runs"), F.count_if(F.col("result_status") == "Error").alias("error_runs"),
+    ).select("first_execution_id", "rule_id", "opened_at", "last_bad_at", "resolved_at", "bad_runs", "error_runs")

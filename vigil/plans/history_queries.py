@@ -472,3 +472,8 @@ def domain_health(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 def anomaly_history(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Newest scored anomaly results, banded by the size of their z-score."""
     return reports.anomaly_history(_t(spark, root).dq_results, n)
+
+
+def rule_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The stored verdicts as incidents per rule, for on-call reviews."""
+    return reports.rule_incidents(_t(spark, root).dq_results)

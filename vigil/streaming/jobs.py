@@ -14,7 +14,7 @@ from vigil.streaming.merge import KeyedMerge, read_or_empty, run_stream, source_
 SEND_LOG_COLUMNS = ["id", "sender_id", "recipient", "status", "provider", "error_msg", "sent_at", "inserted_at"]
 
 # JSON shape of a provider callback, as far as the engine reads it.
-PAYLOAD_SCHEMA = "notificationType STRING, mail STRUCT<destination: ARRAY<STRING>>"
+PAYLOAD_SCHEMA = "notificationType: STRING, mail: STRUCT<destination: ARRAY<STRING>>"
 
 
 LANDED_SENDS = SCHEMAS["send_log"] + ", month DATE"
@@ -56,8 +56,10 @@ def send_log_landing(spark: SparkSession, root: str, store_path: str | None = No
 
 
 def _parse_notifications(batch: DataFrame):
-    valid = F.try_parse_json("payload").isNotNull()  # strict, where from_json also takes broken texts
-    payload = F.when(valid, F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}))
+    # In brackets, text after the object breaks the JSON too; the strict parser decides what is valid.
+    listed = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    objects = F.from_json(listed, f"ARRAY<STRUCT<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    payload = F.when(F.try_parse_json(listed).isNotNull() & (F.size(objects) == 1), F.get(objects, F.lit(0)))
     parsed = batch.withColumn("_p", payload).select(
         "notification_id", "sender_id", "notif_type", "recipient", "received_at",
         F.to_date("received_at").alias("received_day"),

@@ -161,3 +161,21 @@ def test_expected_shares(spark, partial, scratch):
         1: (0.0, "Skipped", [], None, True), 2: (1.0, "Failed", ["2"], "warn", True), 3: (-1.0, "Error", [], "warn", True),
         4: (-1.0, "Error", [], "warn", True), 5: (1.0, "Failed", ["1"], "fail", True),
     }
+
+
+def test_watched_columns(spark, partial, scratch):
+    rows = spark.createDataFrame([("a", 1, True), ("a", 2, None), ("bü", 4, True), (None, None, False)], "name STRING, n INT, ok BOOLEAN")
+    specs = [
+        (1, "made_up", "name", "text", True, 1, 0.2, 2, True), (2, "made_up", "name", "categorical", True, None, 0.25, 3, True),
+        (3, "made_up", "n", "numeric", True, None, None, None, True), (4, "made_up", "n", "numeric", False, None, 0.3, 3, True),
+        (5, "made_up", "ok", "categorical", None, 5, None, None, True), (6, "made_up", "missing", "text", True, 1, 0.0, 1, True),
+        (7, "missing", "n", "text", True, 1, 0.0, 1, True), (8, "made_up", "n", "numeric", True, None, 0.0, None, None),
+    ]
+    kind = "id BIGINT, table_name STRING, column_name STRING, column_type STRING, collect_stats BOOLEAN, top_values_limit INT, max_null_rate DOUBLE, min_distinct_count BIGINT, active_flag BOOLEAN"
+    root = partial(made_up=rows, column_specs=spark.createDataFrame(specs, kind))
+    out = {r.spec_id: r for r in user_rules.column_stats_run(spark, root, AS_OF, scratch).collect()}
+    assert {i: r.result_status for i, r in out.items()} == {1: "warn", 2: "warn", 3: "ok", 4: "ok", 5: "ok", 6: "error", 7: "error"}
+    assert (out[1].null_breach, out[1].distinct_breach, out[1].max_length, [tuple(v) for v in out[1].top_values]) == (True, False, 3, [("a", 2)])
+    assert (out[2].null_breach, out[2].distinct_breach, out[2].max_length, out[2].top_values) == (False, True, None, None)
+    assert (out[3].min_value, out[3].p50, out[3].distinct_count, out[4].min_value, out[4].distinct_count) == (1.0, 2.0, 3, None, 3)
+    assert [tuple(v) for v in out[5].top_values] == [("true", 2), ("false", 1)] and out[6].row_count is None and out[6].null_breach is None

@@ -8,12 +8,13 @@ then runs as concurrent jobs, and only one row per definition reaches the driver
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import DEFAULT_AS_OF, as_datetime, ts_lit
-from vigil.operators import anomaly, store
+from vigil.operators import anomaly, profile, store
 from vigil.operators.routing import channel
 from vigil.operators.suite import DEFAULT_PARALLELISM, Measurement, first_value, query_frame
 from vigil.plans.daily_run import SQL_TEXT_LIMIT, execution_id, run_id_for
@@ -136,3 +137,52 @@ def distribution_spec_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, s
     ))
     store.append_run(verdicts.withColumn("run_date", ts_lit(moment)), f"{base}/distribution_spec_results", "run_date", run_id_for(moment))
     return verdicts.select("spec_id", "result_value", "result_status", "broken_values", "channel", "run_failed")
+
+
+COLUMN_STATS = (
+    "spec_id BIGINT, row_count BIGINT, null_count BIGINT, distinct_count BIGINT, null_rate DOUBLE, min_value DOUBLE, max_value DOUBLE, "
+    "mean_value DOUBLE, std_value DOUBLE, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, min_length BIGINT, max_length BIGINT, avg_length DOUBLE, "
+    "min_date TIMESTAMP_NTZ, max_date TIMESTAMP_NTZ, date_range_days INT, top_values ARRAY<STRUCT<value: STRING, count: BIGINT>>, "
+    "null_breach BOOLEAN, distinct_breach BOOLEAN, result_status STRING"
+)
+#: Statistics of a watched column and the types of column that have them.
+STATISTICS = {
+    "numeric": ("min_value", "max_value", "mean_value", "std_value", "p25", "p50", "p75"),
+    "text": ("min_length", "max_length", "avg_length"),
+    "datetime": ("min_date", "max_date", "date_range_days"),
+}
+
+
+def column_stats_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
+    """Profile every active column of the ``column_specs`` table, and warn where its limits are broken.
+
+    Each table is profiled once for all its watched columns. A table or column that doesn't exist
+    is an error with empty statistics; neither an error nor a warning fails the run.
+    """
+    tables, moment = Tables(spark, root), as_datetime(as_of)
+    specs = tables.column_specs.where("active_flag")
+    watched: dict[str, set[str]] = {}
+    for s in specs.select("table_name", "column_name").distinct().collect():
+        watched.setdefault(s["table_name"], set()).add(s["column_name"])
+    most = specs.agg(F.coalesce(F.max("top_values_limit"), F.lit(1))).first()[0]
+    profiles = []
+    for name, columns in watched.items():
+        rows = tables.get(name) if tables.exists(name) else None
+        known = [c for c in rows.columns if c in columns] if rows is not None else []
+        if known:
+            profiles.append(profile.profile_table(rows, known, most).withColumn("table_name", F.lit(name)))
+    nothing = spark.createDataFrame([], COLUMN_STATS + ", table_name STRING, column_name STRING")
+    statistics = [c for c in nothing.columns if c not in ("spec_id", "null_breach", "distinct_breach", "result_status")]
+    found = reduce(DataFrame.unionByName, [p.select(*statistics) for p in profiles], nothing.select(*statistics))
+    joined = specs.join(found, ["table_name", "column_name"], "left")
+    wanted = {x: F.when((F.col("column_type") == kind) & F.coalesce("collect_stats", F.lit(True)), F.col(x)) for kind, names in STATISTICS.items() for x in names}
+    wanted["top_values"] = F.when(F.col("column_type").isin("text", "categorical") & (F.col("top_values_limit") > 0), F.slice("top_values", 1, F.greatest("top_values_limit", F.lit(1))))
+    share = F.when(F.col("row_count") > 0, F.col("null_count") / F.col("row_count")).otherwise(0.0)
+    exists = F.col("row_count").isNotNull()
+    broken = {"null_breach": share > F.col("max_null_rate"), "distinct_breach": F.col("distinct_count") < F.col("min_distinct_count")}
+    judged = joined.withColumns(wanted | {x: F.when(exists, F.coalesce(c, F.lit(False))) for x, c in broken.items()})
+    status = F.when(~exists, "error").when(F.col("null_breach") | F.col("distinct_breach"), "warn").otherwise("ok")
+    names = spark.createDataFrame([], COLUMN_STATS).columns
+    out = judged.withColumns({"spec_id": F.col("id"), "result_status": status}).select("table_name", "column_name", *names).cache()
+    store.append_run(out.withColumn("collected_at", ts_lit(moment)), f"{store_for(spark, root, store_path)}/watched_columns", "collected_at", run_id_for(moment))
+    return out.select(*names)

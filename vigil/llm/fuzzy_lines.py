@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.linking import bucket_pairs, components, similar
-from vigil.llm.storage import settled
+from vigil.llm.storage import discard, settled
 
 #: Characters of a shingle, and of the longer ones at word starts that signatures are made of.
 SHINGLE, AHEAD = 5, 9
@@ -24,7 +24,9 @@ SIMILARITY = 0.8
 
 
 def _shingles(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1)
+    """The distinct shingles of a line, as 32-bit hashes."""
+    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1)
+    return F.array_distinct(F.transform(every, lambda shingle: F.hash(shingle)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,7 +39,10 @@ def _buckets(lines: DataFrame) -> DataFrame:
     """``id`` and ``bucket``: a row for each band of each line's signature."""
     starts = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{AHEAD}}}))[^ ]{{1,8}} *"), 1)
     hashed = lines.select("id", F.explode(starts).alias("start")).select("id", F.hash("start").alias("start"))
-    least = [F.min(F.hash("start", F.lit(k))).alias(f"least_{k}") for k in range(BANDS * ROWS)]
+    # Each hash gives four places: the least value, and those with the highest bits turned over.
+    turned = [F.hash("start", F.lit(k // 4)).bitwiseXOR(F.lit((k % 4) * 2**30 - 2**31)) for k in range(BANDS * ROWS)]
+    order = [k % BANDS * ROWS + k // BANDS for k in range(BANDS * ROWS)]  # places from one hash go to different bands
+    least = [F.min(x).alias(f"least_{k}") for k, x in zip(order, turned, strict=True)]
     signed = hashed.groupBy("id").agg(*least)
     bands = [F.xxhash64(F.lit(k), *(f"least_{k * ROWS + row}" for row in range(ROWS))) for k in range(BANDS)]
     return signed.select("id", F.explode(F.array(*bands)).alias("bucket"))
@@ -50,12 +55,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     there the first. A row for each document that loses a line.
     """
     lines = _lines(docs.select("doc_id", "text"))
-    pairs = settled(bucket_pairs(_buckets(lines)), "line-pairs")
+    pairs = bucket_pairs(_buckets(lines))
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    once = lines.groupBy("id").agg(F.first("line").alias("content"))  # copies meet in their tasks before they are shuffled
+    once = lines.groupBy("id").agg(F.first("line").alias("line"))  # copies meet in their tasks before they are shuffled
     texts = once.join(wanted.hint("shuffle_hash"), "id", "left_semi")
-    contents = settled(texts.withColumn("n", F.size(F.array_distinct(_shingles("content")))), "lines")
-    roots = components(similar(pairs, contents, similarity, _shingles))
+    contents = settled(texts.select("id", _shingles("line").alias("items")), "lines")
+    roots = components(similar(pairs, contents, similarity))
+    discard(pairs)
+    discard(contents)
     places = lines.drop("line").join(roots, "id", "left").select("of_doc", "of_text", "at", F.coalesce("root", "id").alias("root"))
     first = places.groupBy("root").agg(F.min(F.struct("of_doc", "of_text", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "root").where(F.struct("of_doc", "of_text", "at") > F.col("first"))

@@ -5,47 +5,45 @@ DataFrame functions only. Items have 64-bit ids; ``members`` rows say which item
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.storage import settled
+from vigil.llm.storage import discard, settled
 
 #: Buckets up to this size have all their pairs compared; larger ones go by their centre.
 ALL_PAIRS = 16
 
 
 def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
-    """Pairs of items (``a``, ``b``) to compare, each once: a number that grows with the rows of ``members``.
+    """A table of pairs of items (``a``, ``b``) to compare, each once; their number grows as the rows of ``members``.
 
     In a bucket of at most ``all_pairs`` items every two are a pair. In a larger one, each item is
     paired with the bucket's centre: the item that shares the most buckets with others. Copies
     that were changed here and there stay closer to their original than to each other, and the
     original meets the most of them.
     """
-    members = settled(members.distinct(), "buckets")
+    members = settled(members, "buckets")
     sized = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = settled(members.join(sized, "bucket"), "shared-buckets")
+    discard(members)
     small = shared.where(F.col("n") <= all_pairs).select("bucket", "id")
     near = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "bucket").where("a < b").select("a", "b")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     large = shared.where(F.col("n") > all_pairs).select("bucket", "id")
     centres = large.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
     far = large.join(centres, "bucket").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-    return near.union(far).distinct()
-
+    pairs = settled(near.union(far).distinct(), "pairs")
+    discard(shared)
+    return pairs
 
-def similar(pairs: DataFrame, contents: DataFrame, least: float, items: Callable[[str], Column] = F.col) -> DataFrame:
-    """The pairs whose Jaccard similarity is at least ``least``.
 
-    ``contents`` has ``id``, ``content`` and ``n``. ``items`` makes an array from the name of a
-    content column, by default the column itself; ``n`` is its number of different items.
-    """
-    a, b = (contents.select(F.col("id").alias(x), F.col("content").alias(f"{x}_content"), F.col("n").alias(f"{x}_n")) for x in "ab")
-    both = F.size(F.array_intersect(items("a_content"), items("b_content")))
-    # both / (a + b - both) >= least, with the costly number once
-    return pairs.join(a, "a").join(b, "b").where(both >= least / (1 + least) * (F.col("a_n") + F.col("b_n")) - 1e-9).select("a", "b")
+def similar(pairs: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """The pairs whose Jaccard similarity is at least ``least``. ``contents``: ``id`` and ``items``, an array without repeats."""
+    a, b = (contents.select(F.col("id").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
+    few, many = (f(F.size("a_items"), F.size("b_items")) for f in (F.least, F.greatest))
+    close = few >= least * many  # else too different in size, which is cheap to see
+    both = F.size(F.array_intersect("a_items", "b_items"))
+    return pairs.join(a, "a").join(b, "b").where(close).where(both >= least / (1 + least) * (few + many) - 1e-9).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -65,4 +63,5 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "id").where("root > id").select(F.col("root").alias("id"), F.least("id", "least").alias("root")).distinct()
         lowest = large.groupBy("id").agg(F.min("root").alias("least"))
         small = large.join(lowest, "id").where("root != least").select(F.col("root").alias("id"), F.col("least").alias("root"))
-        edges = settled(small.union(lowest.select("id", "least")).distinct(), "links")
+        last, edges = edges, settled(small.union(lowest.select("id", "least")).distinct(), "links")
+        discard(last)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.linking import bucket_pairs, components, similar
 from vigil.llm.shingles import WORDS, WordHashes, mix, sequences, signatures
-from vigil.llm.storage import settled
+from vigil.llm.storage import discard, settled
 
 #: A pair of texts with a similarity of 0.8 shares a band with a chance of 99.96 %.
 BANDS, ROWS = 20, 5
@@ -44,7 +44,7 @@ def _buckets(texts: DataFrame) -> DataFrame:
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
-    """``id`` and ``content``: the distinct shingles of each text, as 32-bit hashes."""
+    """``id`` and ``items``: the distinct shingles of each text, as 32-bit hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
@@ -53,9 +53,9 @@ def _shingles(texts: DataFrame) -> DataFrame:
                 part = batch.slice(k, 256)
                 sets = [np.unique(sequences(words.of(t.split()), WORDS).astype(np.uint32)) for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32)))], ["id", "content"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32)))], ["id", "items"])
 
-    return texts.mapInArrow(cut, "id long, content array<int>")
+    return texts.mapInArrow(cut, "id long, items array<int>")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -66,9 +66,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     of fewer than five words is one shingle. Null texts belong to no class: ``class_id`` is null.
     """
     texts = docs.select(F.xxhash64("text").alias("id"), "text").where("text IS NOT NULL")
-    pairs = settled(bucket_pairs(_buckets(texts)), "pairs")
+    pairs = bucket_pairs(_buckets(texts).distinct())
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = settled(_shingles(texts.join(wanted, "id", "left_semi")).dropDuplicates(["id"]).withColumn("n", F.size("content")), "shingles")
+    once = texts.groupBy("id").agg(F.first("text").alias("text"))  # copies meet in their tasks before they are shuffled
+    sets = settled(_shingles(once.join(wanted.hint("shuffle_hash"), "id", "left_semi")), "shingles")
     classes = components(similar(pairs, sets, similarity))
+    discard(pairs)
+    discard(sets)
     rows = docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_id"))
     return rows.join(classes, F.col("text_id") == F.col("id"), "left").select("doc_id", "text_id", F.coalesce("root", "text_id").alias("class_id"))

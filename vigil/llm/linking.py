@@ -20,7 +20,8 @@ def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
     In a bucket of at most ``all_pairs`` items every two are a pair. In a larger one, each item is
     paired with the bucket's centre: the item that shares the most buckets with others. Copies
     that were changed here and there stay closer to their original than to each other, and the
-    original meets the most of them.
+    original meets the most of them. Two items of a large bucket that are similar to each other but
+    not to its centre are a pair only if they also share a small bucket.
     """
     members = settled(members, "buckets")
     sized = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")

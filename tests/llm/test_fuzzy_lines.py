@@ -44,3 +44,12 @@ def test_similar_lines(spark):
     assert all(r.removed == given[i].count("\n") + 1 for i, r in found.items() if r.text == "" and given[i])
     assert found[3].line == "x" and found[3].lines == [1] and found[3].row == 7
     assert fuzzy_lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_without_spaces(spark):
+    chance = random.Random(3)
+    signs = lambda first, n: "".join(chr(first + chance.randrange(2000)) for _ in range(n))
+    lines = [signs(0x4E00, 120) for _ in range(20)] + ["https://example.com/" + "".join(chance.choices("abcdef0123456789/", k=150)) for _ in range(20)]
+    rows = [(k, line) for k, line in enumerate(lines)] + [(100 + k, "x" + line) for k, line in enumerate(lines)]
+    out = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == brute(rows) == {k: line if k < 100 else "" for k, line in rows}

@@ -1,8 +1,8 @@
 """Removal of lines that nearly repeat an earlier one, in DataFrame functions only.
 
-Lines get MinHash signatures over the characters at each word's start, which put similar lines
-into common buckets. Pairs from the buckets are verified with the exact Jaccard similarity of all
-their character shingles, union-find joins the linked lines to components, and the earliest line of
+Lines get MinHash signatures over all their character shingles, which put similar lines into common
+buckets, in texts with and without spaces. Pairs from the buckets are verified with the exact Jaccard
+similarity of the same shingles, union-find joins the linked lines to components, and the earliest line of
 each component stays.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from vigil.llm.linking import bucket_pairs, components, similar
 from vigil.llm.storage import discard, settled
 
-#: Characters of a shingle, and of the longer ones at word starts that signatures are made of.
-SHINGLE, AHEAD = 5, 9
+#: Characters of a shingle.
+SHINGLE = 5
 #: Lines under this length always stay: they have too few shingles to compare.
 SHORTEST = 8
 #: Two lines with a similarity of 0.8 share one of the bands with a chance of 99.8 %.
@@ -23,10 +23,14 @@ BANDS, ROWS = 12, 4
 SIMILARITY = 0.8
 
 
+def _pieces(line: str) -> Column:
+    """Every run of five characters in a line."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1)
+
+
 def _shingles(line: str) -> Column:
     """The distinct shingles of a line, as 32-bit hashes."""
-    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1)
-    return F.array_distinct(F.transform(every, lambda shingle: F.hash(shingle)))
+    return F.array_distinct(F.transform(_pieces(line), lambda shingle: F.hash(shingle)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,10 +41,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """``id`` and ``bucket``: a row for each band of each line's signature."""
-    starts = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{AHEAD}}}))[^ ]{{1,8}} *"), 1)
-    hashed = lines.select("id", F.explode(starts).alias("start")).select("id", F.hash("start").alias("start"))
+    hashed = lines.select("id", F.explode(_pieces("line")).alias("piece")).select("id", F.hash("piece").alias("piece"))
     # Each hash gives four places: the least value, and those with the highest bits turned over.
-    turned = [F.hash("start", F.lit(k // 4)).bitwiseXOR(F.lit((k % 4) * 2**30 - 2**31)) for k in range(BANDS * ROWS)]
+    turned = [F.hash("piece", F.lit(k // 4)).bitwiseXOR(F.lit((k % 4) * 2**30 - 2**31)) for k in range(BANDS * ROWS)]
     order = [k % BANDS * ROWS + k // BANDS for k in range(BANDS * ROWS)]  # places from one hash go to different bands
     least = [F.min(x).alias(f"least_{k}") for k, x in zip(order, turned, strict=True)]
     signed = hashed.groupBy("id").agg(*least)

@@ -13,6 +13,17 @@ def changed(**values):
     return text
 
 
+def found(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    return {r.id for r in templates.leaks(docs, spark.createDataFrame([(1, item)], "id long, text string")).collect()}
+
+
+def test_names_at_sentence_starts(spark):
+    item = "Ken has 12 apples in a small basket. Lisa has 8 apples more than Ken does. Maria has twice as many apples as Lisa. How many apples does Maria have?"
+    other = item.replace("Ken", "Tom").replace("Lisa", "Anna").replace("Maria", "Paula")
+    assert found(spark, item, other, other.replace("Tom does", "Paula does")) == {0}
+
+
 def test_leaks(spark):
     noise = "some words that nobody asked about come first . " * 3
     docs = {

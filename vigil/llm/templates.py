@@ -33,6 +33,12 @@ UNITS = (
     "cent cents dollar dollars euro euros percent degree degrees usd eur gbp"
 )
 UNIT_WORDS = frozenset(UNITS.split())
+#: Words that often start a sentence and are no names.
+STARTERS = frozenset(
+    "a after all an and are as at because before both but by can did do does during each every find for from had has have he her his how i if in is it "
+    "its many most my no not of on one or our she since so some that the their then there these they this those to two under was we were what when where "
+    "which while who why with you your".split()
+)
 TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[$€£¥%°]|[.!?\n]")
 #: Bits of the filter that keeps windows without a match from leaving their task: 1 MB.
 FILTER_BITS = 1 << 23
@@ -47,7 +53,7 @@ class Words:
         self.remembered = remembered
 
     def look_up(self, word: str) -> tuple[int, int]:
-        """Kinds: 0 a plain word, 1 a number, 2 a unit (after a number), 3 a capitalised word, 4 the end of a sentence."""
+        """Kinds: 0 a plain word, 1 a number, 2 a unit (after a number), 3 a capitalised word, 4 the end of a sentence, 5 a capitalised word that starts sentences."""
         code = xxhash.xxh64_intdigest(word.lower())
         if word in ".!?\n":
             kind = 4
@@ -56,15 +62,19 @@ class Words:
         elif word.lower() in UNIT_WORDS or not word[0].isalpha():
             kind = 2
         else:
-            kind = 3 if word[0].isupper() and not word.isupper() else 0
+            kind = 0 if not word[0].isupper() or word.isupper() else 5 if word.lower() in STARTERS else 3
         if len(self.known) > self.remembered:
             self.known.clear()
         self.known[word] = code, kind
         return code, kind
 
 
-def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The template of a text, as one code for each word, and the codes of the values behind placeholders (0: none)."""
+def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The template of a text, as one code for each word, the codes of the values behind placeholders (0: none), and which words are plain.
+
+    Codes of numbers are odd, those of names and units even. A capitalised word at the start of a
+    sentence may be a name or not: it gets a placeholder, but counts as plain.
+    """
     found = TOKEN.findall(text)
     known = words.known
     both = [known.get(w) or words.look_up(w) for w in found]
@@ -72,14 +82,15 @@ def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray]:
     before = np.concatenate([[4], kinds[:-1]]).astype(np.int8)
     number = kinds == 1
     unit = (kinds == 2) & ((before == 1) | np.append(number[1:], False))
-    name = (kinds == 3) & (before != 4)
-    slots = np.where(number | unit | name, codes, np.uint64(0))
+    inside = ((kinds == 3) | (kinds == 5)) & (before != 4)
+    name = (kinds == 3) | inside
+    slots = np.where(number, codes | np.uint64(1), np.where(unit | name, codes & ~np.uint64(1), np.uint64(0)))
     out = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), codes)))
     words_only = kinds != 4
-    return out[words_only], slots[words_only]
+    return out[words_only], slots[words_only], ~(number | unit | inside)[words_only]
 
 
-def windows(codes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(codes: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows with enough plain words, and where they start."""
     n = len(codes) - WINDOW + 1
     if n < 1:
@@ -88,8 +99,8 @@ def windows(codes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for k in range(WINDOW):
         hashed = (hashed ^ codes[k : k + n]) * _MIX
         hashed ^= hashed >> np.uint64(29)
-    plain = np.concatenate([[0], np.cumsum(slots == 0)])
-    at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= LITERAL)
+    before = np.concatenate([[0], np.cumsum(plain)])
+    at = np.flatnonzero(before[WINDOW:] - before[:-WINDOW] >= LITERAL)
     return hashed[at], at
 
 
@@ -104,8 +115,8 @@ def _template_windows(texts: DataFrame, prefix: str, wanted: bytes | None) -> Da
         for batch in batches:
             out = []
             for k, text in enumerate(batch.column(1).to_pylist()):
-                codes, slots = template(words, text)
-                hashed, at = windows(codes, slots)
+                codes, slots, plain = template(words, text)
+                hashed, at = windows(codes, plain)
                 n = len(at)
                 if bits is not None:
                     place = hashed % np.uint64(FILTER_BITS)

@@ -24,6 +24,12 @@ def test_names_at_sentence_starts(spark):
     assert found(spark, item, other, other.replace("Tom does", "Paula does")) == {0}
 
 
+def test_numbers_can_part_and_coincide(spark):
+    item = "The old farmer keeps 2 dogs and 2 cats in a barn for 3 days and then walks 1 day to sell 8 of them at the market."
+    parted = item.replace("2 dogs and 2 cats", "3 dogs and 4 cats").replace("3 days", "1 day")
+    assert found(spark, item, parted, item.replace("3 days", "8 days").replace("2 ", "8 ")) == {0, 1}
+
+
 def test_leaks(spark):
     noise = "some words that nobody asked about come first . " * 3
     docs = {

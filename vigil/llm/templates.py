@@ -3,8 +3,8 @@
 Texts become templates: numbers, names and units give way to placeholders of their kind. Windows
 of a template that also occur in a benchmark item are joined on their hash. Matches with the same
 distance between document and item belong together, and count only if the values behind the
-placeholders were replaced consistently: each value of the item by one value of the document, and
-different ones by different ones.
+placeholders were replaced consistently: each name and unit of the item by one of the document, and
+different ones by different ones. Numbers are free: equal ones can part and different ones coincide.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ STARTERS = frozenset(
     "its many most my no not of on one or our she since so some that the their then there these they this those to two under was we were what when where "
     "which while who why with you your".split()
 )
+#: A unit's number follows from the number before it: 1 day, 2 days.
+SINGULAR = {"inches": "inch", "feet": "foot"} | {u: u[:-1] for u in UNIT_WORDS if len(u) > 2 and u[-1] == "s" and u[:-1] in UNIT_WORDS}
 TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[$€£¥%°]|[.!?\n]")
 #: Bits of the filter that keeps windows without a match from leaving their task: 1 MB.
 FILTER_BITS = 1 << 23
@@ -54,7 +56,7 @@ class Words:
 
     def look_up(self, word: str) -> tuple[int, int]:
         """Kinds: 0 a plain word, 1 a number, 2 a unit (after a number), 3 a capitalised word, 4 the end of a sentence, 5 a capitalised word that starts sentences."""
-        code = xxhash.xxh64_intdigest(word.lower())
+        code = xxhash.xxh64_intdigest(SINGULAR.get(word.lower(), word.lower()))
         if word in ".!?\n":
             kind = 4
         elif word[0].isdigit():
@@ -158,7 +160,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     aligned = found.groupBy("doc_id", "item_id", (F.col("doc_start") - F.col("item_start")).alias("distance")).agg(
         F.collect_set("item_start").alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values"), F.max("item_windows").alias("windows")
     )
-    one_to_one = " AND ".join(f"size(array_distinct(transform(values, v -> v.{side}))) = size(values)" for side in ("of", "by"))
+    named = "filter(values, v -> v.of % 2 = 0)"
+    one_to_one = " AND ".join(f"size(array_distinct(transform({named}, v -> v.{side}))) = size({named})" for side in ("of", "by"))
     whole = aligned.where(one_to_one).groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.max("windows")).alias("share"),
         F.max(F.exists("values", lambda v: v["of"] != v["by"])).alias("changed"),

@@ -49,8 +49,27 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+#: Countries by the length of their bank account numbers (ISO 13616).
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _in_fours() -> str:
+    """The pattern of bank account numbers printed in groups of four."""
+    forms = []
+    for length, countries in ACCOUNTS.items():
+        whole, rest = divmod(length - 4, 4)
+        forms.append(f"(?:{countries.replace(' ', '|')})\\d\\d(?:[ \\xa0][A-Z0-9]{{4}}){{{whole}}}" + f"[ \\xa0][A-Z0-9]{{{rest}}}" * (rest > 0))
+    return rf"\b(?:{'|'.join(forms)})\b"
+
+
 def iban(text: str) -> bool:
     """Whether a bank account number's check digits fit (ISO 13616)."""
+    text = "".join(text.split())
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
@@ -106,6 +125,11 @@ def _is_day(form: str) -> Callable[[str], bool]:
     return valid
 
 
+def _day_first(text: str) -> bool:
+    """Whether a date with slashes can only have its day first."""
+    return _is_day("%d/%m/%Y")(text) and not _is_day("%m/%d/%Y")(text)
+
+
 def _only_digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
@@ -141,8 +165,14 @@ def _american(text: str) -> bool:
     return re.fullmatch(r"1?[2-9]\d\d[2-9]\d{6}", _only_digits(text)) is not None
 
 
+def _not_american(text: str) -> bool:
+    """Numbers that are written like American ones, but that no exchange gives out."""
+    return not _american(text)
+
+
 def _card(text: str) -> bool:
-    return luhn(_only_digits(text))
+    digits = _only_digits(text)
+    return luhn(digits) and (digits[0] != "2" or len(digits) == 16 and "2221" <= digits[:4] <= "2720")
 
 
 @dataclass(frozen=True)
@@ -161,20 +191,25 @@ class Kind:
         return text
 
 
+AMERICAN = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 #: Where values of two formats overlap, the earlier format counts.
 KINDS = [
     Kind("email", r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[a-zA-Z]{2,24}\b", _any, _local_part),
     Kind("account", r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", iban, _characters(DIGITS)),
+    Kind("account", _in_fours(), iban, _characters(DIGITS)),
     Kind("access key", r"\bA[KS]IA[A-Z0-9]{16}\b", _any, _characters("ABCDEFGHIJKLMNOPQRSTUVWXYZ" + DIGITS, 4)),
     Kind("secret", r"(?<![\w.-])[0-9a-f]{16,128}+(?!\w)", _mixed, _characters(HEX)),
+    Kind("secret", r"(?<![\w.-])[0-9A-F]{16,128}+(?!\w)", _mixed, _characters(HEX.upper())),
     Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _in_range, _octets),
     Kind("date", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", _is_day("%Y-%m-%d"), _day("%Y-%m-%d")),
     Kind("date", r"(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])", _is_day("%m/%d/%Y"), _day("%m/%d/%Y")),
+    Kind("date", r"(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])", _day_first, _day("%d/%m/%Y")),
     Kind("date", r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\.?\d)", _is_day("%d.%m.%Y"), _day("%d.%m.%Y")),
     Kind("social security", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social, _characters(DIGITS)),
-    Kind("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", _american, _number(10)),
+    Kind("phone", AMERICAN, _american, _number(10)),
+    Kind("phone", AMERICAN, _not_american, _number(10)),
     Kind("phone", r"(?<![\w+])\+[2-9]\d(?:[ .-]?\d){6,13}(?![\w-])", _any, _number(6)),
-    Kind("card", r"(?<![\w.-])[3-6](?:[ -]?\d){12,18}(?![\w-]|\.\d)", _card, _characters(DIGITS, 1)),
+    Kind("card", r"(?<![\w.-])[2-6](?:[ -]?\d){12,18}(?![\w-]|\.\d)", _card, _characters(DIGITS, 1)),
 ]
 PATTERNS = [(kind, re.compile(kind.pattern)) for kind in KINDS]
 #: Every format has one of these characters.

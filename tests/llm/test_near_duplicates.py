@@ -37,6 +37,20 @@ def test_components(spark, shape):
     assert {r.id: r.root for r in out} == want and len(out) == len(want)
 
 
+def test_large_buckets_without_an_original(spark):
+    chance = random.Random(5)
+    sets = {}
+    for group in range(6):
+        first = [group * 20 + k for k in range(100)]  # groups overlap, but are not similar
+        for k in range(12):
+            sets[len(sets)] = {x if chance.random() > 0.1 else 1000 + chance.randrange(10**6) for x in first}
+    members = spark.createDataFrame([(i, 1) for i in sets], "id long, bucket long")
+    contents = spark.createDataFrame([(i, list(x)) for i, x in sets.items()], "id long, items array<int>")
+    out = {r.id: r.root for r in linking.classes(members, lambda wanted: contents.join(wanted, "id", "left_semi"), 0.8).collect()}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if j < i and len(a & b) >= 0.8 * len(a | b)]
+    assert links and out == {x: r for x, r in roots(links).items() if x != r}
+
+
 def test_signatures_estimate_similarity():
     one, two = np.arange(100, dtype=np.uint64), np.arange(25, 125, dtype=np.uint64)
     rows = signatures([one, two, one, one[:0]], [np.ones(100)] * 3 + [np.ones(0)], 4000)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.linking import bucket_pairs, components, similar
-from vigil.llm.storage import discard, settled
+from vigil.llm.linking import classes
 
 #: Characters of a shingle.
 SHINGLE = 5
@@ -58,14 +57,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     there the first. A row for each document that loses a line.
     """
     lines = _lines(docs.select("doc_id", "text"))
-    pairs = bucket_pairs(_buckets(lines))
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     once = lines.groupBy("id").agg(F.first("line").alias("line"))  # copies meet in their tasks before they are shuffled
-    texts = once.join(wanted.hint("shuffle_hash"), "id", "left_semi")
-    contents = settled(texts.select("id", _shingles("line").alias("items")), "lines")
-    roots = components(similar(pairs, contents, similarity))
-    discard(pairs)
-    discard(contents)
+
+    def contents(wanted: DataFrame) -> DataFrame:
+        return once.join(wanted.hint("shuffle_hash"), "id", "left_semi").select("id", _shingles("line").alias("items"))
+
+    roots = classes(_buckets(lines), contents, similarity)
     places = lines.drop("line").join(roots, "id", "left").select("of_doc", "of_text", "at", F.coalesce("root", "id").alias("root"))
     first = places.groupBy("root").agg(F.min(F.struct("of_doc", "of_text", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "root").where(F.struct("of_doc", "of_text", "at") > F.col("first"))

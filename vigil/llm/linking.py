@@ -5,23 +5,84 @@ DataFrame functions only. Items have 64-bit ids; ``members`` rows say which item
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import discard, settled
 
-#: Buckets up to this size have all their pairs compared; larger ones go by their centre.
+#: Buckets up to this size have all their pairs compared at once; larger ones start with their centre.
 ALL_PAIRS = 16
+#: Counters that say how frequent the elements of items are.
+COUNTERS = 1 << 18
+
+
+def classes(members: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """For each linked item (``id``) the smallest item of its class (``root``).
+
+    Items are linked if they share a bucket and their Jaccard similarity is at least ``least``.
+    ``contents`` takes a table of ``id`` and returns these items' ``id`` and ``items``, an array without repeats.
+    """
+    pairs, large = bucket_pairs(members)
+    sets = settled(contents(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "contents")
+    roots = components(similar(pairs, sets, least))
+    discard(pairs)
+    prefixes = settled(_prefixes(large, roots, sets, least), "prefixes")
+    more = settled(similar(_apart(prefixes, least), sets, least), "more-links")
+    for table in (large, sets, prefixes):
+        discard(table)
+    if more.isEmpty():
+        discard(more)
+        return roots
+    joined = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
+    discard(more)
+    discard(roots)
+    return joined
+
+
+def _prefixes(large: DataFrame, roots: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """The rarest elements of each item in a large bucket that has items of several components.
+
+    ``id``, ``root``, ``size`` (of the whole item), ``item``, an element, and ``left``, how many elements
+    the item has from there on. So many are given that two items with a similarity of ``least`` have one in common.
+    """
+    rooted = large.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    left = rooted.join(mixed, "bucket").select("id", "root").distinct()
+    elements = contents.join(left, "id").select("id", "root", F.size("items").alias("size"), F.explode("items").alias("item"))
+    elements = elements.withColumn("counter", F.pmod("item", F.lit(COUNTERS)))
+    counts = elements.groupBy("counter").agg(F.count("*").alias("n"))
+    ordered = elements.join(F.broadcast(counts), "counter").groupBy("id", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("ordered"))
+    length = (F.col("size") - F.ceil(least * F.col("size") - 1e-9) + 1).cast("int")
+    return ordered.select("id", "root", "size", F.posexplode(F.slice("ordered", 1, length)["item"]).alias("at", "item")).select("id", "root", "size", "item", (F.col("size") - F.col("at")).alias("left"))
+
+
+def _apart(prefixes: DataFrame, least: float) -> DataFrame:
+    """Pairs of items (``a``, ``b``) of different components that have one of their rarest elements in common.
+
+    For each element, items outside its most frequent component are paired with all others, so
+    that a large component costs no pairs of its own. Similar items have enough elements left from the
+    first that they share, so other meetings are passed over.
+    """
+    held = prefixes.groupBy("item", "root").agg(F.count("*").alias("n"))
+    main = held.groupBy("item").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1").select("item", "main")
+    shared = prefixes.join(main, "item")
+    few = shared.where("root != main").select("item", *(F.col(x).alias(f"few_{x}") for x in ("id", "root", "size", "left")))
+    close = F.least("left", "few_left") >= least / (1 + least) * (F.col("size") + F.col("few_size")) - 1e-9
+    met = few.join(shared, "item").where("root != few_root").where(close)
+    return met.select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b")).distinct()
+
 
+def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> tuple[DataFrame, DataFrame]:
+    """Pairs of items (``a``, ``b``) to compare first, each once, and the rows of ``members`` in large buckets.
 
-def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
-    """A table of pairs of items (``a``, ``b``) to compare, each once; their number grows as the rows of ``members``.
+    The number of pairs grows as the rows of ``members``.
 
     In a bucket of at most ``all_pairs`` items every two are a pair. In a larger one, each item is
     paired with the bucket's centre: the item that shares the most buckets with others. Copies
     that were changed here and there stay closer to their original than to each other, and the
-    original meets the most of them. Two items of a large bucket that are similar to each other but
-    not to its centre are a pair only if they also share a small bucket.
+    original meets the most of them. Other pairs of large buckets are left to :func:`classes`.
     """
     members = settled(members, "buckets")
     sized = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -30,12 +91,12 @@ def bucket_pairs(members: DataFrame, all_pairs: int = ALL_PAIRS) -> DataFrame:
     small = shared.where(F.col("n") <= all_pairs).select("bucket", "id")
     near = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "bucket").where("a < b").select("a", "b")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    large = shared.where(F.col("n") > all_pairs).select("bucket", "id")
+    large = settled(shared.where(F.col("n") > all_pairs).select("bucket", "id"), "large-buckets")
     centres = large.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
     far = large.join(centres, "bucket").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     pairs = settled(near.union(far).distinct(), "pairs")
     discard(shared)
-    return pairs
+    return pairs, large
 
 
 def similar(pairs: DataFrame, contents: DataFrame, least: float) -> DataFrame:

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.linking import bucket_pairs, components, similar
+from vigil.llm.linking import classes
 from vigil.llm.shingles import WORDS, WordHashes, mix, sequences, signatures
-from vigil.llm.storage import discard, settled
 
 #: A pair of texts with a similarity of 0.8 shares a band with a chance of 99.96 %.
 BANDS, ROWS = 20, 5
@@ -66,12 +65,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     of fewer than five words is one shingle. Null texts belong to no class: ``class_id`` is null.
     """
     texts = docs.select(F.xxhash64("text").alias("id"), "text").where("text IS NOT NULL")
-    pairs = bucket_pairs(_buckets(texts).distinct())
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     once = texts.groupBy("id").agg(F.first("text").alias("text"))  # copies meet in their tasks before they are shuffled
-    sets = settled(_shingles(once.join(wanted.hint("shuffle_hash"), "id", "left_semi")), "shingles")
-    classes = components(similar(pairs, sets, similarity))
-    discard(pairs)
-    discard(sets)
+
+    def contents(wanted: DataFrame) -> DataFrame:
+        return _shingles(once.join(wanted.hint("shuffle_hash"), "id", "left_semi"))
+
+    found = classes(_buckets(texts).distinct(), contents, similarity)
     rows = docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_id"))
-    return rows.join(classes, F.col("text_id") == F.col("id"), "left").select("doc_id", "text_id", F.coalesce("root", "text_id").alias("class_id"))
+    return rows.join(found, F.col("text_id") == F.col("id"), "left").select("doc_id", "text_id", F.coalesce("root", "text_id").alias("class_id"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_search, fuzzy_lines, language_id, packing, passages, pseudonyms, templates, token_counts, token_files
+from vigil.llm import exact_search, fuzzy_lines, language_id, packing, passages, pseudonyms, templates, token_counts, token_files, toxicity
 from vigil.llm.near_duplicates import near_duplicate_classes
 from vigil.llm.storage import shared_path
 
@@ -50,12 +50,24 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from learning: a fifth of them, by a checksum of the id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages; learned from four fifths of the labelled ones."""
+    docs = _table(spark, sf_dir, "documents")
+    model = toxicity.fit(docs.where(~_held_out()), _table(spark, sf_dir, "labels"))
+    found = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.passages")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones; the others are held out."""
     docs = _table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
-    model = language_id.fit(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", model).alias("found"))
+    model = language_id.fit(docs.where(~_held_out()))
+    found = docs.select("doc_id", _held_out().alias("held_out"), language_id.language("text", model).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 

@@ -82,6 +82,37 @@ def test_violations_are_stored_once_and_resolved(spark, sf, scratch):
     assert len(after) == len(keys) and [k for k, note in after.items() if note] == [keys[0]]
 
 
+def test_resolutions_stay(spark, sf, scratch):
+    hq.quality_sla(spark, sf, "2024-12-30", scratch)
+    found = hq.resolve_violations(spark, sf, AS_OF, store_path=scratch).collect()
+    keys = [(r.product_id, r.violation_type) for r in found][:2]
+    assert len(keys) == 2
+    for k, key in enumerate([*keys, keys[0]]):  # the first is resolved twice
+        hq.resolve_violations(spark, sf, AS_OF, [(*key, f"2025-01-0{k + 1} 08:00:00", f"note {k}")], scratch)
+    hq.lifecycle_daily(spark, sf, AS_OF, scratch)
+    stored = {(r.product_id, r.violation_type): r.resolution_note for r in store.read_history(spark, f"{scratch}/sla_violations").collect() if r.resolved_at}
+    assert stored == {keys[0]: "note 2", keys[1]: "note 1"}
+    still = {(r.product_id, r.violation_type) for r in hq.open_violations(spark, sf, AS_OF, scratch).collect()}
+    assert still == {(r.product_id, r.violation_type) for r in found} - set(keys)
+
+
+def test_all_jobs_respect_a_reset(spark, sf, scratch):
+    before = {r.rule_id: r.sample_count for r in daily_run.run_daily(spark, Tables(spark, sf), AS_OF, scratch).verdicts.collect()}
+    rule = next(i for i, n in before.items() if n and n > 10)
+    event = spark.createDataFrame([(rule, AS_OF - dt.timedelta(days=4), True)], "rule_id BIGINT, drift_detected_at TIMESTAMP_NTZ, reset_performed BOOLEAN")
+    store.append_run(event, f"{scratch}/drift_log", "drift_detected_at", "made up for the test")
+    run = daily_run.run_daily(spark, Tables(spark, sf), AS_OF, scratch).verdicts
+    daily = {r.result_status: r.n for r in run.groupBy("result_status").agg(F.count("*").alias("n")).collect()}
+    assert daily == {r.result_status: r.rules for r in daily_run.rule_dry_run(spark, sf, AS_OF, store_path=scratch).collect()}
+    counts = lambda: {r.rule_id: r.sample_count for r in store.read_versioned(spark, f"{scratch}/anomaly_baselines").collect()}
+    after = counts()
+    assert after[rule] <= 6
+    hq.lifecycle_daily(spark, sf, AS_OF, scratch)
+    assert counts() == after
+    hq.baseline_refresh(spark, sf, AS_OF, scratch)
+    assert counts()[rule] <= 6
+
+
 def test_rerun_without_rows_clears_its_own(spark, scratch):
     rows = spark.createDataFrame([(1, dt.datetime(2024, 5, 3)), (2, dt.datetime(2024, 6, 3))], "id BIGINT, at TIMESTAMP_NTZ")
     for key in ("a:1", "b"):

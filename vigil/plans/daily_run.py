@@ -2,7 +2,8 @@
 
 1. Select the shipped rules in scope (active, ids 1-35, readable on this data set).
 2. Measure every rule with fused scans (:func:`vigil.operators.suite.measure`).
-3. Score anomaly rules against the stored history (:mod:`vigil.operators.anomaly`).
+3. Score anomaly rules against the stored history (:mod:`vigil.operators.anomaly`): the verdicts that
+   came with the data set, continued by the monitor's own from its earlier runs.
 4. Route violations, store verdicts and baselines, then gate the run.
 
 Definitions and one number per rule are the only things that reach the driver.
@@ -10,6 +11,7 @@ Definitions and one number per rule are the only things that reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
@@ -34,6 +36,9 @@ VERDICT_SCHEMA = (
 )
 
 
+RESULT_SCHEMA = "execution_id STRING, rule_id BIGINT, run_date TIMESTAMP_NTZ, result_value DOUBLE, result_status STRING"
+
+
 class RunFailed(RuntimeError):
     """Raised after all verdicts are stored when a blocking rule failed."""
 
@@ -85,13 +90,42 @@ def recorded_resets(spark: SparkSession, base: str, as_of) -> DataFrame | None:
     )
 
 
-def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None, resets: DataFrame | None = None) -> DataFrame:
-    """Verdicts of the rules in scope, anomaly rules scored on history since their latest reset; nothing is written."""
-    spark = tables.spark
+HISTORY_COLUMNS = ("execution_id", "rule_id", "run_date", "result_value", "result_status")
+#: Run key of verdicts worked out afterwards for past days. A day's own run counts before them.
+BOOTSTRAP_KEY = "bootstrap"
+
+
+def scoring_history(tables: Tables, base: str, as_of, imported: bool = True) -> DataFrame:
+    """The verdicts that a run at ``as_of`` is scored against, each once, without the run's own.
+
+    A rule's history is what the data set brought along (``dq_results``), up to its last verdict there, and from then on
+    what this monitor stored under ``base``. ``imported=False`` leaves the data set's part out. Only the months of the
+    scoring window are read.
+    """
+    moment = as_datetime(as_of)
+    run_id, start = run_id_for(moment), ts_lit(moment - dt.timedelta(days=anomaly.WINDOW_DAYS))
+    recent = (F.col("run_date") >= start) & (F.col("run_date") <= ts_lit(moment))
+    given = None
+    if imported and tables.exists("dq_results"):
+        given = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id)).where(recent).select(*HISTORY_COLUMNS)
+    stored = store.read_history(tables.spark, f"{base}/dq_results")
+    if stored is None:
+        return tables.spark.createDataFrame([], RESULT_SCHEMA) if given is None else given
+    stored = stored.where((F.col("month") >= F.trunc(start, "month")) & (F.col("run_key") != run_id)).where(recent)
+    one = F.max_by(F.struct(*HISTORY_COLUMNS[1:]), F.struct(F.col("run_key") != BOOTSTRAP_KEY, "run_key"))
+    own = stored.groupBy("execution_id").agg(one.alias("verdict")).select("execution_id", "verdict.*")
+    if given is None:
+        return own
+    upto = given.groupBy(F.col("rule_id").alias("of_rule")).agg(F.max("run_date").alias("upto"))
+    later = own.join(upto, F.col("rule_id") == F.col("of_rule"), "left").where("upto IS NULL OR run_date > upto")
+    return given.unionByName(later.select(*HISTORY_COLUMNS))
+
+
+def measured_rules(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None) -> list[tuple]:
+    """The rules in scope with their values at ``as_of``, as rows of ``VERDICT_SCHEMA``; not judged yet."""
     moment = as_datetime(as_of)
     defs = rules_in_scope(tables, names)
-    metrics = {d["rule_name"]: PACK[d["rule_name"]].metric(moment) for d in defs}
-    measured = {m.rule: m for m in measure(tables, metrics)}
+    measured = {m.rule: m for m in measure(tables, {d["rule_name"]: PACK[d["rule_name"]].metric(moment) for d in defs})}
     rows = []
     for d in defs:
         m = measured[d["rule_name"]]
@@ -100,17 +134,29 @@ def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None
             d["table_name"], d["check_type"], d["sql_statement"], d["action"], d["test_flag"],
             m.value if m.ok else -1.0, m.error,
         ))
+    return rows
+
+
+def evaluate(tables: Tables, as_of=DEFAULT_AS_OF, names: list[str] | None = None, resets: DataFrame | None = None,
+             history: DataFrame | None = None, measured: list[tuple] | None = None) -> DataFrame:
+    """Verdicts of the rules in scope; nothing is written.
+
+    Anomaly rules are scored on ``history`` (the data set's own verdicts by default) since their latest reset.
+    ``measured`` takes values that :func:`measured_rules` has worked out before.
+    """
+    spark = tables.spark
+    moment = as_datetime(as_of)
+    rows = measured_rules(tables, moment, names) if measured is None else measured
     base = spark.createDataFrame(rows, VERDICT_SCHEMA)
     run_id = run_id_for(moment)
-    exec_ids = spark.createDataFrame(
-        [(d["id"], execution_id(run_id, d["id"])) for d in defs], "rule_id BIGINT, execution_id STRING"
-    )
+    exec_ids = spark.createDataFrame([(r[0], execution_id(run_id, r[0])) for r in rows], "rule_id BIGINT, execution_id STRING")
     base = base.join(exec_ids, "rule_id").withColumn("run_date", ts_lit(moment))
     errored = F.col("error_detail").isNotNull()
     current = base.where((F.col("check_type") == "anomaly") & ~errored).select(
         "execution_id", "rule_id", "run_date", "result_value"
     )
-    history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
+    if history is None:
+        history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
     scored = anomaly.zscore(current.withColumn("as_of", ts_lit(moment)), history, tables.dq_rules, moment, resets).select(
         "execution_id", "anomaly_status", "baseline_mean", "baseline_std", "z_score", "sample_count"
     )
@@ -132,9 +178,10 @@ def _with_gate(verdicts: DataFrame) -> DataFrame:
 
 
 def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_path: str | None = None,
-              suite: str = "vigil_daily") -> DailyRun:
+              suite: str = "vigil_daily", imported: bool = True, measured: list[tuple] | None = None) -> DailyRun:
     """Evaluate, store verdicts (partitioned by month) and upsert anomaly baselines.
 
+    ``imported`` and ``measured`` are those of :func:`scoring_history` and :func:`evaluate`.
     A rerun for the same ``as_of`` replaces its stored rows. Call :func:`gate`
     afterwards to fail the run when a blocking rule failed.
     """
@@ -142,7 +189,8 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     moment = as_datetime(as_of)
     run_id = run_id_for(moment)
     resets = recorded_resets(spark, root, moment)
-    verdicts = _with_gate(evaluate(tables, moment, resets=resets)).cache()
+    history = scoring_history(tables, root, moment, imported)
+    verdicts = _with_gate(evaluate(tables, moment, None, resets, history, measured)).cache()
     history_rows = verdicts.select(
         "execution_id",
         F.lit(suite).alias("suite"),
@@ -157,7 +205,6 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     current = verdicts.where((F.col("check_type") == "anomaly") & (F.col("result_status") != "Error")).select(
         "execution_id", "rule_id", "run_date", "result_value"
     )
-    history = tables.dq_results.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
     baselines = (
         anomaly.baseline(current.withColumn("as_of", ts_lit(moment)), history, moment, resets)
         .drop("as_of", "window_days")
@@ -186,10 +233,14 @@ def daily_rule_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     return run.verdicts.select(*DAILY_COLUMNS)
 
 
-def rule_dry_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, rule_name: str | None = None) -> DataFrame:
-    """Evaluate one or all shipped rules as the daily run would; totals per status, nothing stored."""
-    names = [rule_name] if rule_name else None
-    verdicts = evaluate(Tables(spark, root), as_of, names)
+def rule_dry_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, rule_name: str | None = None,
+                 store_path: str | None = None) -> DataFrame:
+    """Evaluate one or all shipped rules as the daily run would; totals per status, nothing stored.
+
+    Like the daily run, it scores against the stored history and ignores what lies before a reset.
+    """
+    names, tables, base = [rule_name] if rule_name else None, Tables(spark, root), store_for(spark, root, store_path)
+    verdicts = evaluate(tables, as_of, names, recorded_resets(spark, base, as_of), scoring_history(tables, base, as_of))
     return verdicts.groupBy("result_status").agg(F.count(F.lit(1)).alias("rules"))
 
 

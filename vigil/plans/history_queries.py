@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import DEFAULT_AS_OF, as_date, as_datetime, day_end, ts_lit
 from vigil.operators import anomaly, lifecycle, products, reports, routing, store
+from vigil.plans.daily_run import recorded_resets
 from vigil.plans.mail_pack import PLATFORM_ALIASES
 from vigil.session import store_for, store_root
 from vigil.sources import Tables
@@ -77,9 +78,9 @@ def anomaly_zscore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 BASELINE_COLUMNS = ["rule_id", "sample_count", "mean_value", "std_value", "min_value", "max_value", "p25", "p75"]
 
 
-def _baseline(t: Tables, as_of) -> DataFrame:
+def _baseline(t: Tables, as_of, resets: DataFrame | None = None) -> DataFrame:
     current = anomaly.current_rows(t.dq_results, t.dq_rules, as_of)
-    return anomaly.baseline(current, t.dq_results, as_of)
+    return anomaly.baseline(current, t.dq_results, as_of, resets)
 
 
 def anomaly_baseline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -94,13 +95,13 @@ def baseline_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     written as a new version of the baseline table, which readers switch to
     atomically.
     """
-    t = _t(spark, root)
+    t, base = _t(spark, root), store_for(spark, root, store_path)
     moment = as_datetime(as_of)
-    before = moment - dt.timedelta(days=1)
-    stored = _baseline(t, before).select(*BASELINE_COLUMNS, ts_lit(before).alias("last_updated"))
-    updates = _baseline(t, moment).select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated"))
+    before, resets = moment - dt.timedelta(days=1), recorded_resets(spark, base, moment)
+    stored = _baseline(t, before, resets).select(*BASELINE_COLUMNS, ts_lit(before).alias("last_updated"))
+    updates = _baseline(t, moment, resets).select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated"))
     merged = store.upsert(stored, updates, ["rule_id"])
-    path = f"{store_for(spark, root, store_path)}/anomaly_baselines"
+    path = f"{base}/anomaly_baselines"
     version = store.replace_versioned(merged, path)
     return spark.read.parquet(f"{path}/v={version}").select(*BASELINE_COLUMNS, "last_updated")
 
@@ -111,9 +112,9 @@ def baseline_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
 DRIFT_COLUMNS = ["rule_id", "recent_mean", "recent_count", "old_mean", "old_std", "old_sample_count", "drift_score"]
 
 
-def _drifts(t: Tables, moments, threshold=lifecycle.DEFAULT_DRIFT_THRESHOLD) -> DataFrame:
+def _drifts(t: Tables, moments, threshold=lifecycle.DEFAULT_DRIFT_THRESHOLD, resets: DataFrame | None = None) -> DataFrame:
     clocks = anomaly.clocks_frame(t.spark, moments)
-    return lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks, threshold,
+    return lifecycle.drift_detect(t.dq_results, t.dq_rules, clocks, threshold, resets,
                                   scan_from=lifecycle.drift_scan_start(moments))
 
 
@@ -128,19 +129,20 @@ def _record_drifts(spark, drifts: DataFrame, moment: dt.datetime, reset: bool, b
 
 
 def _reset_baselines(stored: DataFrame, drifts: DataFrame, auto_reset: bool, moment: dt.datetime, base: str) -> DataFrame:
-    """Publish the baselines of all rules, those of drifting ones reset; returns them with the ``reset`` flag."""
+    """All baselines with the ``reset`` flag; only those that were reset are written, so that other rules keep their newest."""
     out = lifecycle.drift_reset(stored, drifts, auto_reset).cache()
-    store.replace_versioned(out.select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated")), f"{base}/anomaly_baselines")
+    changed = out.where("reset").select(*BASELINE_COLUMNS, ts_lit(moment).alias("last_updated"))
+    store.upsert_versioned(changed, f"{base}/anomaly_baselines", ["rule_id"])
     return out
 
 
 def drift_detect(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 2.0,
                  store_path: str | None = None) -> DataFrame:
     """Anomaly rules whose last week of passed values moved away from their stored baseline."""
-    t = _t(spark, root)
+    t, base = _t(spark, root), store_for(spark, root, store_path)
     moment = as_datetime(as_of)
-    drifts = _drifts(t, [moment], threshold).select(*DRIFT_COLUMNS)
-    _record_drifts(spark, drifts, moment, reset=False, base=store_for(spark, root, store_path))
+    drifts = _drifts(t, [moment], threshold, recorded_resets(spark, base, moment)).select(*DRIFT_COLUMNS)
+    _record_drifts(spark, drifts, moment, reset=False, base=base)
     return drifts
 
 
@@ -149,9 +151,10 @@ def drift_reset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, auto_reset:
     """Reset the stored baselines of drifting rules so learning restarts; store both."""
     t = _t(spark, root)
     moment = as_datetime(as_of)
-    stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
-    drifts = _drifts(t, [moment])
     base = store_for(spark, root, store_path)
+    resets = recorded_resets(spark, base, moment)
+    stored = _baseline(t, moment - dt.timedelta(days=1), resets).select(*BASELINE_COLUMNS)
+    drifts = _drifts(t, [moment], resets=resets)
     out = _reset_baselines(stored, drifts, auto_reset, moment, base)
     _record_drifts(spark, drifts, moment, reset=auto_reset, base=base)
     return out
@@ -278,20 +281,32 @@ def _empty_quality(spark) -> DataFrame:
     )
 
 
-def _append_violations(found: DataFrame, run_key: str, base: str, resolutions: DataFrame | None = None) -> None:
+#: What names one violation. A resolution is kept under it, apart from the violations, which every SLA job writes anew.
+VIOLATION_KEY = ["product_id", "violation_type", "violation_at"]
+
+
+def with_resolutions(found: DataFrame, base: str) -> DataFrame:
+    """Violations with the latest resolution stored for each: ``resolved_at`` and ``resolution_note``."""
+    given = store.read_versioned(found.sparkSession, f"{base}/sla_resolutions")
+    if given is None:
+        return found.withColumns({"resolved_at": F.lit(None).cast("timestamp_ntz"), "resolution_note": F.lit(None).cast("string")})
+    latest = given.groupBy(*VIOLATION_KEY).agg(F.max(F.struct("resolved_at", "resolution_note")).alias("latest"))
+    return found.join(latest, VIOLATION_KEY, "left").select(found["*"], "latest.resolved_at", "latest.resolution_note")
+
+
+def _append_violations(found: DataFrame, run_key: str, base: str) -> None:
     """Store violations under a key of their kind and time, so that every job that finds them writes the same rows."""
-    given = _resolutions(found.sparkSession, None) if resolutions is None else resolutions
-    store.append_run(products.resolve_violations(found, given), f"{base}/sla_violations", "violation_at", run_key)
+    store.append_run(with_resolutions(found, base), f"{base}/sla_violations", "violation_at", run_key)
 
 
-def _append_quality(found: DataFrame, day: dt.date, base: str, resolutions: DataFrame | None = None) -> None:
+def _append_quality(found: DataFrame, day: dt.date, base: str) -> None:
     rows = products.violations(found, _empty_freshness(found.sparkSession), day_end(day))
-    _append_violations(rows, "quality__" + day.isoformat(), base, resolutions)
+    _append_violations(rows, "quality__" + day.isoformat(), base)
 
 
-def _append_freshness(fresh: DataFrame, as_of, base: str, resolutions: DataFrame | None = None) -> None:
+def _append_freshness(fresh: DataFrame, as_of, base: str) -> None:
     rows = products.violations(_empty_quality(fresh.sparkSession), fresh, as_of)
-    _append_violations(rows, "freshness__" + as_datetime(as_of).isoformat(), base, resolutions)
+    _append_violations(rows, "freshness__" + as_datetime(as_of).isoformat(), base)
 
 
 def freshness_sla(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
@@ -316,20 +331,25 @@ def _resolutions(spark, resolutions) -> DataFrame:
 
 def resolve_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, resolutions=None,
                        store_path: str | None = None) -> DataFrame:
-    """Current SLA violations with the latest matching resolution time and note, stored with them."""
+    """Current SLA violations with the latest matching resolution of those given.
+
+    Resolutions are stored by violation and stay, also when others follow or the SLA jobs run again.
+    """
     t, given = _t(spark, root), _resolutions(spark, resolutions)
     day, base = as_datetime(as_of).date() - dt.timedelta(days=1), store_for(spark, root, store_path)
     quality, fresh = _quality_violations(t, [day]), _freshness(t, as_of)
-    _append_quality(quality, day, base, given)
-    _append_freshness(fresh, as_of, base, given)
     resolved = products.resolve_violations(products.violations(quality, fresh, as_of), given)
+    if resolutions:
+        new = resolved.where("resolved_at IS NOT NULL").select(*VIOLATION_KEY, "resolved_at", "resolution_note")
+        store.upsert_versioned(new, f"{base}/sla_resolutions", [*VIOLATION_KEY, "resolved_at"])
+    _append_quality(quality, day, base)
+    _append_freshness(fresh, as_of, base)
     return resolved.select("product_id", "violation_type", "severity", "resolved_at", "resolution_note")
 
 
-def open_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Unresolved SLA violations, worst severity first, then newest."""
-    t = _t(spark, root)
-    resolved = products.resolve_violations(_current_violations(t, as_of), _resolutions(spark, None))
+def open_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
+    """SLA violations without a stored resolution, worst severity first, then newest."""
+    resolved = with_resolutions(_current_violations(_t(spark, root), as_of), store_for(spark, root, store_path))
     return products.open_violations(resolved).select("rank", "product_id", "violation_type", "severity")
 
 
@@ -402,8 +422,9 @@ def lifecycle_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_p
     moment = as_datetime(as_of)
     day = moment.date() - dt.timedelta(days=1)
     base = store_for(spark, root, store_path)
-    drifts = _drifts(t, [moment]).cache()
-    stored = _baseline(t, moment - dt.timedelta(days=1)).select(*BASELINE_COLUMNS)
+    resets = recorded_resets(spark, base, moment)
+    drifts = _drifts(t, [moment], resets=resets).cache()
+    stored = _baseline(t, moment - dt.timedelta(days=1), resets).select(*BASELINE_COLUMNS)
     _reset_baselines(stored, drifts, True, moment, base).unpersist()
     _record_drifts(spark, drifts, moment, reset=True, base=base)
     store.upsert_versioned(_perf(t, [day]), f"{base}/detector_performance", ["performance_date", "rule_id"])

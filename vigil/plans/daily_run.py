@@ -216,8 +216,12 @@ def run_daily(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF, store_pa
     return DailyRun(verdicts, failed, run_id)
 
 
-def gate(run: DailyRun) -> None:
-    if run.failed:
+def gate(run: DailyRun | DataFrame) -> None:
+    """Raise :class:`RunFailed` if a blocking rule failed: for a daily run, or any stored verdicts with ``run_failed``."""
+    if isinstance(run, DataFrame):
+        if not run.where("run_failed").isEmpty():
+            raise RunFailed("a blocking check failed")
+    elif run.failed:
         raise RunFailed(f"run {run.run_id}: a blocking rule failed")
 
 

@@ -26,31 +26,37 @@ SUITE = "user_rules"
 HISTORY_SCHEMA = "execution_id STRING, rule_id BIGINT, run_id STRING, run_date TIMESTAMP_NTZ, result_value DOUBLE, result_status STRING"
 
 
-def _named_tables(spark: SparkSession, root: str) -> tuple[SparkSession, Tables]:
+NAMED_TABLES = (*PLATFORM_TABLES, "dq_results")
+
+
+def named_tables(spark: SparkSession, root: str, names=NAMED_TABLES) -> tuple[SparkSession, Tables]:
     """A session in which the data set's tables have their names, for stored texts to read."""
     session = spark.newSession()
     tables = Tables(session, root)
-    tables.register_views([n for n in (*PLATFORM_TABLES, "dq_results") if tables.exists(n)])
+    tables.register_views([n for n in names if tables.exists(n)])
     return session, tables
 
 
-def _prepared(session: SparkSession, tables: Tables, rule, as_of) -> DataFrame | str:
-    """A rule's query, analysed with its prepared result in sight, or what is wrong with it."""
-    view = rule["pre_view"] if rule["pre_sql_statement"] else None
+def prepared_queries(session: SparkSession, tables: Tables, view: str | None, preparation: str | None, texts: list[str], as_of, names=NAMED_TABLES) -> list[DataFrame] | str:
+    """The queries of some texts, analysed with their prepared result in sight, or what is wrong with one.
+
+    Only these texts see the result of ``preparation`` as ``view``, even if it has the name of a table.
+    """
+    view = view if preparation else None
     try:
         if view:
-            query_frame(session, rule["pre_sql_statement"], as_of).createOrReplaceTempView(view)
-        return query_frame(session, rule["sql_statement"], as_of)
+            query_frame(session, preparation, as_of).createOrReplaceTempView(view)
+        return [query_frame(session, text, as_of) for text in texts]
     except Exception as exc:
         return str(exc) or type(exc).__name__
     finally:
         if view:
             session.catalog.dropTempView(view)
-            hidden = [n for n in (*PLATFORM_TABLES, "dq_results") if n == view.lower() and tables.exists(n)]
+            hidden = [n for n in names if n == view.lower() and tables.exists(n)]
             tables.register_views(hidden) if hidden else None
 
 
-def _with_gate(verdicts: DataFrame) -> DataFrame:
+def with_gate(verdicts: DataFrame) -> DataFrame:
     return verdicts.crossJoin(verdicts.agg(F.coalesce(F.bool_or(F.col("channel") == "fail"), F.lit(False)).alias("run_failed")))
 
 
@@ -60,15 +66,15 @@ def user_rule_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_pat
     A rule's value is the first cell of its query's first row, 0 without rows. A text that fails or is no
     query gives an Error with -1 and its message in the history, and never stops the others.
     Anomaly rules are scored against this job's earlier results. ``run_failed`` says whether a
-    rule that may fail the run did; :func:`vigil.plans.daily_run.gate` is for jobs that must stop.
+    rule that may fail the run did; jobs that must stop then pass the result to :func:`vigil.plans.daily_run.gate`.
     """
-    session, tables = _named_tables(spark, root)
+    session, tables = named_tables(spark, root)
     moment, base = as_datetime(as_of), store_for(spark, root, store_path)
     run_id, path = run_id_for(moment), f"{base}/user_rule_results"
     rules = tables.user_rules.where("active_flag").orderBy("id").collect()
-    frames = [_prepared(session, tables, r, moment) for r in rules]
+    frames = [prepared_queries(session, tables, r["pre_view"], r["pre_sql_statement"], [r["sql_statement"]], moment) for r in rules]
     with ThreadPoolExecutor(DEFAULT_PARALLELISM) as pool:
-        found = list(pool.map(lambda f: Measurement("sql", None, f) if isinstance(f, str) else first_value(f), frames))
+        found = list(pool.map(lambda f: Measurement("sql", None, f) if isinstance(f, str) else first_value(f[0]), frames))
     rows = [
         (execution_id(f"{SUITE}|{run_id}", r["id"]), r["id"], r["rule_name"], r["rule_domain"], r["table_name"], r["check_type"],
          r["sql_statement"][:SQL_TEXT_LIMIT], r["action"], r["test_flag"], m.value if m.ok else -1.0, m.error)
@@ -85,7 +91,7 @@ def user_rule_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_pat
     scored = anomaly.zscore(current, earlier, thresholds, moment).select("execution_id", "anomaly_status", "baseline_mean", "baseline_std", "z_score", "sample_count")
     status = F.when(F.col("error_detail").isNotNull(), "Error").when(F.col("check_type") == "anomaly", F.col("anomaly_status")).when(F.col("result_value") > 0, "Failed").otherwise("Passed")
     judged = verdicts.join(scored, "execution_id", "left").withColumn("result_status", status)
-    judged = _with_gate(judged.withColumn("channel", channel(F.col("result_status"), F.col("action"), F.col("test_flag")))).cache()
+    judged = with_gate(judged.withColumn("channel", channel(F.col("result_status"), F.col("action"), F.col("test_flag")))).cache()
     history = judged.drop("anomaly_status", "run_failed", "test_flag").withColumns({"suite": F.lit(SUITE), "run_id": F.lit(run_id), "retry": F.lit(0)})
     store.append_run(history, path, "run_date", run_id)
     return judged.select("rule_id", "rule_name", "result_value", "result_status", "channel", "run_failed")
@@ -108,7 +114,7 @@ def distribution_spec_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, s
     An expected value is broken if its share of the filtered rows lies outside its band. No rows
     give Skipped; a missing table or column, or a filter that doesn't parse, an Error with -1.
     """
-    session, tables = _named_tables(spark, root)
+    session, tables = named_tables(spark, root)
     moment, base = as_datetime(as_of), store_for(spark, root, store_path)
     specs = tables.distribution_specs.where("active_flag").orderBy("id").collect()
     frames = [_shares(session, s, moment) for s in specs]
@@ -131,7 +137,7 @@ def distribution_spec_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, s
         status = "Error" if error else "Skipped" if not got["rows"] else "Failed" if broken else "Passed"
         routed = "warn" if error else (spec["action"] or "warn") if broken else None
         rows.append((spec["id"], -1.0 if error else float(len(broken)), status, broken, routed, error, shares))
-    verdicts = _with_gate(spark.createDataFrame(
+    verdicts = with_gate(spark.createDataFrame(
         rows, "spec_id BIGINT, result_value DOUBLE, result_status STRING, broken_values ARRAY<STRING>, channel STRING, "
               "error_detail STRING, shares ARRAY<STRUCT<value: STRING, pct: DOUBLE>>"
     ))

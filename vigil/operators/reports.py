@@ -203,10 +203,11 @@ def rule_incidents(results: DataFrame) -> DataFrame:
     good = F.col("result_status") == "Passed"
     order = Window.partitionBy("rule_id").orderBy("run_date", "execution_id")
     series = F.count_if(good).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    recovery = F.first(F.when(good, F.col("run_date")), ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    bad = runs.select("rule_id", "execution_id", "run_date", "result_status", series.alias("series"), recovery.alias("resolved_at")).where(~good)
-    return bad.groupBy("rule_id", "series").agg(
-        F.min_by("execution_id", F.struct("run_date", "execution_id")).alias("first_execution_id"),
-        F.min("run_date").alias("opened_at"), F.max("run_date").alias("last_bad_at"), F.min("resolved_at").alias("resolved_at"),
-        F.count("*").alias("bad_runs"), F.count_if(F.col("result_status") == "Error").alias("error_runs"),
-    ).select("first_execution_id", "rule_id", "opened_at", "last_bad_at", "resolved_at", "bad_runs", "error_runs")
+    # A passed run opens each series but the first, so the next series says when this one's incident ended.
+    bad = lambda value: F.when(~good, value)
+    grouped = runs.withColumn("series", series).groupBy("rule_id", "series").agg(
+        F.min(bad(F.struct("run_date", "execution_id"))).alias("first"), F.max(bad(F.col("run_date"))).alias("last_bad_at"),
+        F.min(F.when(good, F.col("run_date"))).alias("good_at"), F.count_if(~good).alias("bad_runs"), F.count_if(F.col("result_status") == "Error").alias("error_runs"),
+    )
+    resolved = grouped.withColumn("resolved_at", F.lead("good_at").over(Window.partitionBy("rule_id").orderBy("series"))).where("bad_runs > 0")
+    return resolved.withColumns({"first_execution_id": F.col("first.execution_id"), "opened_at": F.col("first.run_date")}).select("first_execution_id", "rule_id", "opened_at", "last_bad_at", "resolved_at", "bad_runs", "error_runs")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,34 +207,15 @@ def profile_run(spark: SparkSession, root: str, table: str = "send_log", as_of=D
                 store_path: str | None = None) -> DataFrame:
     """Profile every column of a table and append the profile to the history, by month.
 
-    A column whose statistics cannot be planned is reported with NULL statistics
-    and an error in the stored history; the other columns are unaffected.
+    A column that can't be profiled is reported without statistics, with an error in the stored history; the
+    other columns are unaffected.
     """
-    df = _t(spark, root).get(table)
-    good, failed = [], {}
-    for field in df.schema.fields:
-        try:
-            df.agg(*P.column_aggregates(field.name, P.kind_of(field.dataType)).values())
-            good.append(field.name)
-        except Exception as exc:
-            failed[field.name] = str(exc).splitlines()[0][:500]
-    # The value counts feed distinct counts, quartiles and top values; persisting
-    # them shuffles the table's values once. They are recomputed if an executor
-    # holding blocks is lost, and released once the profile is written.
-    counts = P.value_counts(df, good).persist(StorageLevel.MEMORY_AND_DISK)
-    profile = P.profile_table(df, good, counts=counts)
-    if failed:
-        bad = spark.createDataFrame([(c, "other", e) for c, e in failed.items()],
-                                    "column_name STRING, kind STRING, error STRING")
-        profile = profile.withColumn("error", F.lit(None).cast("string")).unionByName(bad, allowMissingColumns=True)
+    profile = P.isolated_profile(_t(spark, root).get(table))
     moment = as_datetime(as_of)
     stored = profile.withColumn("table_name", F.lit(table)).withColumn("collected_at", ts_lit(moment))
     path = f"{store_for(spark, root, store_path)}/column_profiles"
     key = f"profile__{table}__{moment.isoformat()}"
-    try:
-        store.append_run(stored, path, "collected_at", key)
-    finally:
-        counts.unpersist()
+    store.append_run(stored, path, "collected_at", key)
     stored_run = store.read_run(spark, path, key, moment.date().replace(day=1))
     if stored_run is None:
         stored_run = spark.read.parquet(path).where(F.col("run_key") == key)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions import DEFAULT_AS_OF, as_datetime, ts_lit
+from vigil.functions import DEFAULT_AS_OF, as_date, as_datetime, date_lit, ts_lit
 from vigil.operators import audit, retention, store
 from vigil.session import store_for
 from vigil.sources import Tables
@@ -118,3 +118,40 @@ def rule_change_audit_between(before: DataFrame, after: DataFrame, actor: str, a
     store.append_run(changes.withColumn("changed_at", ts_lit(moment)), f"{base}/rule_change_log", "changed_at",
                      "audit__" + moment.isoformat())
     return changes
+
+
+VERSION_SCHEMA = "rule_id BIGINT, version INT, valid_from DATE, valid_to DATE"
+
+
+def record_rule_versions(rules: DataFrame, day, base: str, actor: str = "system") -> DataFrame:
+    """Compare the rules with those that the run before saw, and keep every version; returns all versions.
+
+    A version (``rule_id``, ``version``, ``valid_from``, ``valid_to`` and the whole ``rule``) lasts until the first run that sees
+    other values or no such rule. Changes go to the rule change log. Repeating the last run replaces what it
+    recorded; a run for an earlier day may only repeat what was seen then.
+    """
+    spark, path, today = rules.sparkSession, f"{base}/rule_versions", as_date(day)
+    at, seen = date_lit(today), rules.select(F.struct("*").alias("rule"))
+    stored = store.read_versioned(spark, path)
+    if stored is None:
+        stored = seen.select(*(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in VERSION_SCHEMA.split(", ")), "rule").limit(0)
+    last = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    if last and last > today:
+        then = stored.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        if audit.rule_change_log(then.select("rule.*"), rules, actor).isEmpty():
+            return stored
+        raise ValueError(f"rules were recorded up to {last}; another state of {today} can't be put before it")
+    # As the run before today's left it, so that a repeated run starts from the same state.
+    before = stored.where(F.col("valid_from") < at).withColumn("valid_to", F.when(F.col("valid_to") < at, F.col("valid_to")))
+    known = before.where("valid_to IS NULL")
+    changes = audit.rule_change_log(known.select("rule.*"), rules, actor).cache()
+    if last == today or not changes.isEmpty():
+        numbers = before.groupBy("rule_id").agg(F.max("version").alias("before"))
+        now = seen.select(F.col("rule.id").alias("rule_id"), "rule").join(changes.select("rule_id"), "rule_id", "left_semi")
+        new = now.join(numbers, "rule_id", "left").select("rule_id", (F.coalesce("before", F.lit(0)) + 1).cast("int").alias("version"), at.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), "rule")
+        ended = before.join(changes.select("rule_id", F.lit(True).alias("changed")), "rule_id", "left")
+        kept = ended.withColumn("valid_to", F.when(F.col("changed") & F.col("valid_to").isNull(), at).otherwise(F.col("valid_to"))).drop("changed")
+        store.append_run(changes.withColumn("changed_at", ts_lit(today)), f"{base}/rule_change_log", "changed_at", f"versions__{today.isoformat()}")
+        store.replace_versioned(kept.unionByName(new), path)
+    changes.unpersist()
+    return store.read_versioned(spark, path)

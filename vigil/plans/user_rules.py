@@ -8,7 +8,6 @@ then runs as concurrent jobs, and only one row per definition reaches the driver
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,8 +161,8 @@ STATISTICS = {
 def column_stats_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
     """Profile every active column of the ``column_specs`` table, and warn where its limits are broken.
 
-    Each table is profiled once for all its watched columns. A table or column that doesn't exist
-    is an error with empty statistics; neither an error nor a warning fails the run.
+    Each table is profiled once for all its watched columns. A table or column that doesn't exist or can't be read
+    is an error with empty statistics, and its reason is stored; neither an error nor a warning fails the run.
     """
     tables, moment = Tables(spark, root), as_datetime(as_of)
     specs = tables.column_specs.where("active_flag")
@@ -171,15 +170,19 @@ def column_stats_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     for s in specs.select("table_name", "column_name").distinct().collect():
         watched.setdefault(s["table_name"], set()).add(s["column_name"])
     most = specs.agg(F.coalesce(F.max("top_values_limit"), F.lit(1))).first()[0]
-    profiles = []
-    for name, columns in watched.items():
-        rows = tables.get(name) if tables.exists(name) else None
-        known = [c for c in rows.columns if c in columns] if rows is not None else []
-        if known:
-            profiles.append(profile.profile_table(rows, known, most).withColumn("table_name", F.lit(name)))
-    nothing = spark.createDataFrame([], COLUMN_STATS + ", table_name STRING, column_name STRING")
-    statistics = [c for c in nothing.columns if c not in ("spec_id", "null_breach", "distinct_breach", "result_status")]
-    found = reduce(DataFrame.unionByName, [p.select(*statistics) for p in profiles], nothing.select(*statistics))
+
+    def profiled(name: str) -> list[tuple]:
+        """The table's name and the profile of each of its watched columns that exist."""
+        try:
+            rows = tables.get(name)
+            known = [c for c in rows.columns if c in watched[name]]
+            return [(name, *r) for r in profile.isolated_profile(rows, known, most).collect()] if known else []
+        except Exception as exc:
+            return [(name, c, *[None] * (len(profile.RUN_COLUMNS) - 1), (str(exc) or type(exc).__name__)[:500]) for c in watched[name]]
+
+    with ThreadPoolExecutor(DEFAULT_PARALLELISM) as pool:
+        profiles = [r for rows in pool.map(profiled, [n for n in watched if tables.exists(n)]) for r in rows]
+    found = spark.createDataFrame(profiles, f"table_name STRING, {profile.RUN_SCHEMA}").drop("kind", "distinct_rate")
     joined = specs.join(found, ["table_name", "column_name"], "left")
     wanted = {x: F.when((F.col("column_type") == kind) & F.coalesce("collect_stats", F.lit(True)), F.col(x)) for kind, names in STATISTICS.items() for x in names}
     wanted["top_values"] = F.when(F.col("column_type").isin("text", "categorical") & (F.col("top_values_limit") > 0), F.slice("top_values", 1, F.greatest("top_values_limit", F.lit(1))))
@@ -189,6 +192,7 @@ def column_stats_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store_
     judged = joined.withColumns(wanted | {x: F.when(exists, F.coalesce(c, F.lit(False))) for x, c in broken.items()})
     status = F.when(~exists, "error").when(F.col("null_breach") | F.col("distinct_breach"), "warn").otherwise("ok")
     names = spark.createDataFrame([], COLUMN_STATS).columns
-    out = judged.withColumns({"spec_id": F.col("id"), "result_status": status}).select("table_name", "column_name", *names).cache()
+    reason = F.when(~exists, F.coalesce("error", F.lit("the table or column doesn't exist")))
+    out = judged.withColumns({"spec_id": F.col("id"), "result_status": status, "error": reason}).select("table_name", "column_name", *names, "error").cache()
     store.append_run(out.withColumn("collected_at", ts_lit(moment)), f"{store_for(spark, root, store_path)}/watched_columns", "collected_at", run_id_for(moment))
     return out.select(*names)

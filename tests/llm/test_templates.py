@@ -49,3 +49,13 @@ def test_leaks(spark):
     assert set(out) == {(1, 1), (2, 1), (8, 2)}
     assert not out[1, 1].changed and out[2, 1].changed and out[1, 1].share > 0.9
     assert templates.leaks(table.limit(0), items).count() == 0 == templates.leaks(table, items.limit(0)).count()
+
+
+def test_short_items_as_they_are(spark):
+    texts = ["Before. What is 7 times 8? 56", "what is 7 times 8", "He asked what is 7 times 8?", "What is 7 times 9?", "x\n12 13 14 15 16 17 18 19 20 21\ny", "12 13 14 15 16 17 18 19 20 22", "A line. Yes. Two dogs!\nNo"]
+    assert found(spark, "What is 7 times 8?", *texts) == {0, 1}
+    assert found(spark, "12 13 14 15 16 17 18 19 20 21", *texts) == {4}
+    assert found(spark, "Yes. Two dogs", *texts) == {6} and found(spark, " ?! ", *texts) == set()
+    many = [(k, f"What is {k}?") for k in range(400)]
+    out = templates.leaks(spark.createDataFrame(many, "id long, text string"), spark.createDataFrame(many, "id long, text string")).collect()
+    assert {(r.id, r.item_id, r.share, r.changed) for r in out} == {(k, k, 1.0, False) for k in range(400)}

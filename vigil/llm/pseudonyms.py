@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -103,12 +104,17 @@ def _octets(key: bytes, name: str, text: str, back: bool) -> str:
 
 
 def _day(form: str) -> Callable:
-    """Permutes the days of the years 1900 to 2099, written in one form."""
+    """Permutes the days of the years 1900 to 2099, written in one form.
+
+    A day has the same pseudonym in all forms. Days after the 12th of a month and others stay apart, so a
+    pseudonym can be read day first or month first exactly as its value could.
+    """
     first, days = datetime.date(1900, 1, 1).toordinal(), 73049
+    late = lambda number: datetime.date.fromordinal(first + number).day > 12
 
     def change(key: bytes, name: str, text: str, back: bool) -> str:
-        number = datetime.datetime.strptime(text, form).toordinal() - first
-        while (number := permute(key, "day", number, 2, 17, back)) >= days:
+        number = given = datetime.datetime.strptime(text, form).toordinal() - first
+        while (number := permute(key, "day", number, 2, 17, back)) >= days or late(number) != late(given):
             pass
         return datetime.date.fromordinal(first + number).strftime(form)
 
@@ -220,16 +226,18 @@ def pseudonymised(key: bytes, text: str) -> tuple[str, list[dict]]:
     """``text`` with pseudonyms, and the kind and place of each value that was replaced."""
     if not SIGNS.search(text):
         return text, []
-    found: list[tuple[int, int, Kind]] = []
+    found: list[tuple[int, int, Kind]] = []  # in order, none over another
     for kind, pattern in PATTERNS:
         for m in pattern.finditer(text):
-            if kind.valid(m.group()) and not any(a < m.end() and m.start() < b for a, b, _ in found):
-                found.append((*m.span(), kind))
+            at = bisect_left(found, m.start(), key=lambda f: f[0])
+            free = (at == 0 or found[at - 1][1] <= m.start()) and (at == len(found) or m.end() <= found[at][0])
+            if free and kind.valid(m.group()):
+                found.insert(at, (*m.span(), kind))
     out, end = [], 0
-    for a, b, kind in sorted(found, key=lambda x: x[0]):
+    for a, b, kind in found:
         out += [text[end:a], kind.pseudonym(key, text[a:b])]
         end = b
-    return "".join([*out, text[end:]]), [{"kind": k.name, "start": a, "stop": b} for a, b, k in sorted(found, key=lambda x: x[0])]
+    return "".join([*out, text[end:]]), [{"kind": k.name, "start": a, "stop": b} for a, b, k in found]
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -5,6 +5,9 @@ of a template that also occur in a benchmark item are joined on their hash. Matc
 distance between document and item belong together, and count only if the values behind the
 placeholders were replaced consistently: each name and unit of the item by one of the document, and
 different ones by different ones. Numbers are free: equal ones can part and different ones coincide.
+
+Items that are too short for a window, or have hardly a plain word, are looked for as they are: word by
+word, from the start of a sentence to the end of one.
 """
 
 from __future__ import annotations
@@ -71,9 +74,11 @@ class Words:
         return code, kind
 
 
-def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The template of a text, as one code for each word, the codes of the values behind placeholders (0: none), and which words are plain.
 
+    Also the codes of the words themselves, and the number of words before each start of a sentence and the end of the text.
+
     Codes of numbers are odd, those of names and units even. A capitalised word at the start of a
     sentence may be a name or not: it gets a placeholder, but counts as plain.
     """
@@ -89,27 +94,45 @@ def template(words: Words, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarra
     slots = np.where(number, codes | np.uint64(1), np.where(unit | name, codes & ~np.uint64(1), np.uint64(0)))
     out = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), codes)))
     words_only = kinds != 4
-    return out[words_only], slots[words_only], ~(number | unit | inside)[words_only]
+    bounds = np.unique(np.concatenate([[0], np.cumsum(words_only)[~words_only], [words_only.sum()]]))
+    return out[words_only], slots[words_only], ~(number | unit | inside)[words_only], codes[words_only], bounds
 
 
-def windows(codes: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows with enough plain words, and where they start."""
-    n = len(codes) - WINDOW + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def _mixed(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` codes."""
+    n = max(len(codes) - length + 1, 0)
     hashed = np.zeros(n, np.uint64)
-    for k in range(WINDOW):
+    for k in range(length):
         hashed = (hashed ^ codes[k : k + n]) * _MIX
         hashed ^= hashed >> np.uint64(29)
+    return hashed
+
+
+def whole_sentences(codes: np.ndarray, bounds: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of these lengths that start and end with sentences, and where they start."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for length in lengths:
+        at = np.intersect1d(bounds, bounds - length, assume_unique=True).astype(np.int64)
+        if len(at):
+            found.append((_mixed(codes, length)[at] ^ np.uint64(length), at))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def windows(codes: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows with enough plain words, and where they start."""
+    if len(codes) < WINDOW:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashed = _mixed(codes, WINDOW)
     before = np.concatenate([[0], np.cumsum(plain)])
     at = np.flatnonzero(before[WINDOW:] - before[:-WINDOW] >= LITERAL)
     return hashed[at], at
 
 
-def _template_windows(texts: DataFrame, prefix: str, wanted: bytes | None) -> DataFrame:
+def _template_windows(texts: DataFrame, prefix: str, wanted: bytes | None, lengths: list[int] | None = None) -> DataFrame:
     """A row for each window: ``id``, where it ``start``s, its ``hash`` and ``slots``; ``windows`` of the text.
 
-    ``wanted`` is a filter as :func:`_filter` makes it; windows that it rules out are left out.
+    ``wanted`` is a filter as :func:`_filter` makes it; windows that it rules out are left out. ``lengths`` are those of items
+    that are looked for as they are (``whole``); without it, the texts are the items, and those without a window get a row of this kind.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,32 +140,43 @@ def _template_windows(texts: DataFrame, prefix: str, wanted: bytes | None) -> Da
         for batch in batches:
             out = []
             for k, text in enumerate(batch.column(1).to_pylist()):
-                codes, slots, plain = template(words, text)
+                codes, slots, plain, literal, bounds = template(words, text)
                 hashed, at = windows(codes, plain)
-                n = len(at)
+                n, first = len(at), len(at)
+                sizes = lengths if lengths is not None else [len(literal)] if not n and len(literal) else []
+                if sizes:
+                    runs, starts = whole_sentences(literal, bounds if lengths is not None else np.array([0, len(literal)]), sizes)
+                    hashed, at = np.concatenate([hashed, runs]), np.concatenate([at, starts])
+                whole = np.arange(len(at)) >= first
                 if bits is not None:
                     place = hashed % np.uint64(FILTER_BITS)
                     keep = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-                    hashed, at = hashed[keep], at[keep]
+                    hashed, at, whole = hashed[keep], at[keep], whole[keep]
                 if len(at):
-                    out.append((np.full(len(at), k), at, hashed.view(np.int64), slots[at[:, None] + np.arange(WINDOW)].view(np.int64), np.full(len(at), n)))
+                    behind = np.append(slots, np.zeros(WINDOW, np.uint64))[at[:, None] + np.arange(WINDOW)]
+                    behind[whole] = 0
+                    sizes = np.where(whole, len(literal) if lengths is None else 1, 0)
+                    out.append((np.full(len(at), k), at, hashed.view(np.int64), behind.view(np.int64), np.full(len(at), max(n, 1)), sizes))
             if out:
-                row, at, hashed, slots, n = (np.concatenate(x) for x in zip(*out, strict=True))
+                row, at, hashed, slots, n, whole = (np.concatenate(x) for x in zip(*out, strict=True))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(slots.reshape(-1)))
-                columns = [batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(hashed), lists, pa.array(n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "slots", "windows"])
+                columns = [batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(hashed), lists, pa.array(n.astype(np.int32)), pa.array(whole.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "slots", "windows", "whole"])
 
-    names = {x: f"{prefix}_{x}" for x in ("id", "start", "slots", "windows")}
+    names = {x: f"{prefix}_{x}" for x in ("id", "start", "slots", "windows", "whole")}
     kind = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(cut, f"id {kind}, start int, hash long, slots array<long>, windows int").withColumnsRenamed(names)
+    return texts.mapInArrow(cut, f"id {kind}, start int, hash long, slots array<long>, windows int, whole int").withColumnsRenamed(names)
 
 
 def _filter(found: DataFrame) -> bytes:
     """A bit for each window hash, modulo the number of bits: all windows of a benchmark in one megabyte."""
-    place = F.expr(f"CAST((CASE WHEN hash < 0 THEN 18446744073709551616 ELSE 0 END + CAST(hash AS DECIMAL(20, 0))) % {FILTER_BITS} AS INT)")
-    bits = np.zeros(FILTER_BITS, np.uint8)
-    bits[[r.place for r in found.select(place.alias("place")).distinct().collect()]] = 1
-    return np.packbits(bits, bitorder="little").tobytes()
+    place = F.expr(f"CAST((CASE WHEN hash < 0 THEN 18446744073709551616 ELSE 0 END + CAST(hash AS DECIMAL(20, 0))) % {FILTER_BITS} AS BIGINT)")
+    size = 1 << 15  # bits that Spark's bitmaps have; tasks fill them, and at most 256 reach the driver
+    parts = found.groupBy(F.floor(place / size).alias("part")).agg(F.bitmap_construct_agg(place % size).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // size, size // 8), np.uint8)
+    for r in parts:
+        bits[r.part] = np.frombuffer(r.bits, np.uint8)
+    return bits.tobytes()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -150,12 +184,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
 
     The first column of ``docs`` and of ``benchmark`` is an id and the second the text. A pair is
     a leak if the document has at least ``share`` of the item's windows with consistent values;
-    ``changed`` says whether values differ from the item's. Null texts, and items under eight words
-    or with hardly any plain word, match nothing. Repeated ids count as one document.
+    ``changed`` says whether values differ from the item's. Items under eight words or with hardly any plain word
+    match where they stand unchanged, as whole sentences. Null texts and those without a word match nothing. Repeated
+    ids count as one document.
     """
     given, against = (df.select(F.col(df.columns[0]).alias("id"), F.col(df.columns[1]).alias("text")).where("text IS NOT NULL") for df in (docs, benchmark))
     items = settled(_template_windows(against, "item", None), "benchmark-windows")
-    found = _template_windows(given, "doc", _filter(items)).join(items, "hash")
+    lengths = sorted(r.item_whole for r in items.where("item_whole > 0").select("item_whole").distinct().collect())
+    found = _template_windows(given, "doc", _filter(items), lengths).join(items, "hash").where("(doc_whole > 0) = (item_whole > 0)")
     slots = F.filter(F.arrays_zip(F.col("item_slots").alias("of"), F.col("doc_slots").alias("by")), lambda p: p["of"] != 0)
     aligned = found.groupBy("doc_id", "item_id", (F.col("doc_start") - F.col("item_start")).alias("distance")).agg(
         F.collect_set("item_start").alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values"), F.max("item_windows").alias("windows")

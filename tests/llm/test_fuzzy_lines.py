@@ -1,16 +1,17 @@
 """Removal of similar lines against a brute-force version, on lines made up for the test."""
 
 import random
+import re
 
 from tests.llm.test_near_duplicates import roots
 from vigil.llm import fuzzy_lines
 
 
 def brute(rows):
-    lines = [(i, at, line) for i, text in rows if text is not None for at, line in enumerate(text.split("\n")) if len(line) >= 8]
+    lines = [(i, at, line) for i, text in rows if text is not None for at, line in enumerate(text.split("\n")) if re.search(r"\S", line)]
     texts = sorted({x[2] for x in lines})
     sets = [{t[k : k + 5] for k in range(len(t) - 4)} for t in texts]
-    links = [(j, k) for k, b in enumerate(sets) for j, a in enumerate(sets[:k]) if len(a & b) >= 0.8 * len(a | b)]
+    links = [(j, k) for k, b in enumerate(sets) for j, a in enumerate(sets[:k]) if a and len(a & b) >= 0.8 * len(a | b)]
     root = roots(links + [(k, k) for k in range(len(texts))])
     number, seen, gone = {t: k for k, t in enumerate(texts)}, set(), set()
     for i, at, line in sorted(lines):

@@ -33,6 +33,13 @@ def test_held_out_accuracy(labelled):
     assert found[:3] == [("und", 0.0)] * 3 and [f[0] for f in found[3:]] == ["en", "en"]
 
 
+def test_copies_and_rare_letters(labelled):
+    rows = labelled.where("doc_id < 200").select("text", "lang")
+    copies = rows.limit(1).crossJoin(labelled.sparkSession.range(5000).select()).select("text", "lang")
+    model = language_id.fit(rows.union(copies))
+    assert set(model.predict(["the house of the people", "\U00020000\U00020001\U00020002"])[0]) <= {"en", "de", "fr", "es"}
+
+
 def test_few_languages(labelled):
     one = language_id.fit(labelled.where("lang = 'en'"))
     assert one.predict(["something", ""])[0] == ["en", "und"]

@@ -15,8 +15,6 @@ from vigil.llm.linking import classes
 
 #: Characters of a shingle.
 SHINGLE = 5
-#: Lines under this length always stay: they have too few shingles to compare.
-SHORTEST = 8
 #: Two lines with a similarity of 0.8 share one of the bands with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
 SIMILARITY = 0.8
@@ -33,9 +31,9 @@ def _shingles(line: str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line that is long enough: ``of_doc``, ``of_text``, ``at``, ``id`` (a hash of the line) and ``line``."""
+    """A row for each line that isn't blank: ``of_doc``, ``of_text``, ``at``, ``id`` (a hash of the line) and ``line``."""
     lines = docs.select(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= SHORTEST).withColumn("id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def without_repeated_lines(docs: DataFrame, counted: str | None = None) -> DataF
     """``docs`` with the lines removed that are similar to an earlier one in the corpus.
 
     ``docs`` has ``doc_id``, ``text`` and any other columns, which stay as they are. ``counted`` names a new
-    column for the number of lines removed. Lines of fewer than eight characters stay, as do null
+    column for the number of lines removed. Lines of fewer than five characters are similar only if they are equal. Blank lines stay, as do null
     texts. A document can lose all its lines; its text is then empty. Rows that agree in id and
     text count as one document.
     """

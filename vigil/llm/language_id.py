@@ -47,7 +47,7 @@ def family(language: str) -> str:
 @lru_cache(maxsize=1)
 def _lower_letters() -> np.ndarray:
     """For every code point its lower-case letter, or a space if it isn't a letter."""
-    return np.array([ord(c.lower()[0]) if (c := chr(k)).isalpha() else 32 for k in range(0x20000)], np.uint32)
+    return np.array([ord(c.lower()[0]) if (c := chr(k)).isalpha() else 32 for k in range(0x40000)], np.uint32)
 
 
 def features(texts: list[str]) -> np.ndarray:
@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, pair_sample: int = PAIR_SAMPLE, family_sample: int
 
     The sample is bounded: on average ``pair_sample`` rows of each language for the machines that
     separate two languages, and ``family_sample`` rows in all for those that separate families.
-    Rows are drawn by a hash of the text. Without labelled rows, every text is unknown.
+    Rows are drawn by a hash of the text, and copies of a text count once. Without labelled rows, every text is unknown.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -143,7 +143,8 @@ def fit(labelled: DataFrame, pair_sample: int = PAIR_SAMPLE, family_sample: int
     family_share = F.create_map(*(F.lit(x) for lang, s in shares.items() for x in (lang, s[1])))
     pair_share = F.create_map(*(F.lit(x) for lang, s in shares.items() for x in (lang, s[0])))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    drawn = rows.withColumn("draw", draw).where(F.col("draw") < share[F.col("lang")])
+    drawn = rows.withColumns({"draw": draw, "text_id": F.xxhash64("text")}).where(F.col("draw") < share[F.col("lang")])
+    drawn = drawn.groupBy("text_id", "lang", "draw").agg(F.first("text").alias("text"))  # copies of a text count once
     pairs = F.when(F.col("draw") < pair_share[F.col("lang")], machines[F.col("lang")]).otherwise("")
     all_families = F.when(F.col("draw") < family_share[F.col("lang")], "\n".join(families)).otherwise("")
     tasks = drawn.select("text", "lang", F.explode(F.split(F.concat_ws("\n", pairs, all_families), "\n")).alias("machine")).where("machine != ''")

@@ -126,8 +126,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 1024, end: i
             out = []
             for sequence in waiting:
                 offset = 0
-                for (doc_id, ids), start, length in sequence:
-                    out.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, number, offset))
+                for (doc_id, ids, first, n), start, length in sequence:
+                    out.append((doc_id, start, length, ids[4 * (start - first) : 4 * (start - first + length)], n, number, offset))
                     offset += length
                 number += 1
             waiting.clear()
@@ -138,11 +138,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 1024, end: i
             for k in range(0, batch.num_rows, 512):
                 part = batch.slice(k, 512)
                 for doc_id, ids in zip(part.column(0).to_pylist(), of.encode([t or "" for t in part.column(1).to_pylist()]), strict=True):
-                    doc = doc_id, ids + last
-                    n = len(ids) // 4 + 1
-                    waiting += [[(doc, start, size)] for start in range(0, n - size + 1, size)]
-                    if n % size:
-                        shelf.put((doc, n - n % size, n % size))
+                    ids, n = ids + last, len(ids) // 4 + 1
+                    waiting += [[((doc_id, ids, 0, n), start, size)] for start in range(0, n - size + 1, size)]
+                    if rest := n % size:  # only the ids that still wait are kept, not the whole document's
+                        shelf.put(((doc_id, ids[-4 * rest :], n - rest, n), n - rest, rest))
                 if shelf.tokens >= WINDOW // 8:
                     while shelf.tokens >= WINDOW // 16:
                         waiting.append(shelf.full())

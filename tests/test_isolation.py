@@ -1,12 +1,15 @@
 """Data that can't be read in part, and the versions of rules from run to run."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators import profile, reports, store
-from vigil.plans import upkeep_jobs, user_rules
+from vigil.plans import rule_tools, upkeep_jobs, user_rules
+from vigil.session import ensure_checkpoint_dir
+from vigil.sources.tables import schema_of
 
 AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59)
 
@@ -33,6 +36,22 @@ def test_unreadable_table(spark, tmp_path):
     assert reasons[0] is None and reasons[1] and "exist" in reasons[4]
 
 
+def test_required_tables(spark, tmp_path):
+    for name, n in (("mail_senders", 3), ("send_queue", 0)):
+        spark.createDataFrame([], schema_of(name)).union(spark.range(n).select(*(F.lit(None).cast(f.dataType) for f in schema_of(name)))).write.parquet(f"{tmp_path}/{name}.parquet")
+    (tmp_path / "send_log.parquet").mkdir()
+    (tmp_path / "send_log.parquet" / "part-0.parquet").write_bytes(b"PAR1 deliberately broken for the test PAR1")
+    row = rule_tools.missing_tables(spark, str(tmp_path)).first()
+    assert (row.result_value, len(row.missing), row.unreadable) == (14.0, 13, ["send_log"])
+    assert [tuple(p) for p in row.present] == [("send_queue", 0), ("senders", 3)]
+
+
+def test_shared_folder_is_required_on_a_cluster():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077"), conf={})
+    with pytest.raises(ValueError):
+        ensure_checkpoint_dir(cluster)
+
+
 RULE = "id BIGINT, sql_statement STRING, action STRING, active_flag BOOLEAN, description STRING"
 
 

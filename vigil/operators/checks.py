@@ -42,6 +42,8 @@ class AggMetric:
     aggs: dict[str, Column]
     value: ValueFn
     scope: Column | None = None
+    #: For a check of single rows: which rows break it.
+    bad: Column | None = None
 
     def frame(self, source: DataFrame) -> DataFrame:
         """Evaluate alone, as a one-row DataFrame."""
@@ -68,7 +70,7 @@ class FrameMetric:
 
 def row_check(table: str, bad: Column, scope: Column | None = None) -> AggMetric:
     """Number of rows where ``bad`` holds."""
-    return AggMetric(table, {"n": count_where(bad)}, lambda c: c("n"), scope)
+    return AggMetric(table, {"n": count_where(bad)}, lambda c: c("n"), scope, bad)
 
 
 def must_exist(table: str, where: Column | None = None) -> AggMetric:

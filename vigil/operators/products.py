@@ -8,6 +8,7 @@ plan; the product table is tiny and broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ FRESHNESS_COLUMNS = ["sent_at", "updated_at", "created_at", "received_at", "exec
 # Severity ranks, worst first.
 SEVERITY_RANK = {"critical": 1, "high": 2, "medium": 3, "low": 4}
 
+OUTAGE_SCHEMA = (
+    "product_id INT, product_code STRING, last_update TIMESTAMP_NTZ, next_update TIMESTAMP_NTZ, delay_hours DOUBLE, severity STRING"
+)
+
 PRODUCT_SCHEMA = (
     "product_id INT, product_code STRING, table_name STRING, freshness_sla_hours INT, quality_threshold DOUBLE"
 )
@@ -96,7 +101,7 @@ def quality_trend(scores: DataFrame) -> DataFrame:
     )
 
 
-def severity(gap: Column, critical: float, high: float, medium: float) -> Column:
+def severity(gap: Column, critical: float | Column, high: float | Column, medium: float | Column) -> Column:
     return (
         F.when(gap > critical, "critical").when(gap > high, "high").when(gap > medium, "medium").otherwise("low")
     )
@@ -150,18 +155,40 @@ def freshness_sla(tables: dict[str, DataFrame | None], products: list, as_of) ->
     out = out.withColumn("delay_hours", delay)
     sla_h = F.col("sla_hours")
     status = F.when(F.col("last_update").isNull(), "unknown").when(F.col("delay_hours") > sla_h, "violated").otherwise("ok")
-    sev = (
-        F.when(F.col("delay_hours") > sla_h * 4, "critical")
-        .when(F.col("delay_hours") > sla_h * 2, "high")
-        .when(F.col("delay_hours") > sla_h * 1.5, "medium")
-        .otherwise("low")
-    )
+    sev = severity(F.col("delay_hours"), sla_h * 4, sla_h * 2, sla_h * 1.5)
     return out.withColumn("status", status).select(
         "product_id", "product_code", "last_update", "delay_hours", "status",
         F.when(F.col("status") == "violated", sev).alias("severity"), "sla_hours",
     )
 
 
+def sla_outages(tables: dict[str, DataFrame | None], products: list, as_of) -> DataFrame:
+    """Every period in which a product's table got no new row for longer than its SLA, the last one open at ``as_of``.
+
+    Allowed hours are whole hours, so an outage never lies within one hour of the clock: each table is reduced to the first
+    and last time of every hour before times are put in order, and what is ordered grows with the hours on record, not the rows.
+    Products without an SLA, a table or a time have no outages.
+    """
+    spark = next(df for df in tables.values() if df is not None).sparkSession
+    moment, parts = ts_lit(as_of), []
+    for pid, code, table, sla, _threshold in products:
+        df = tables.get(table)
+        column = next((c for c in FRESHNESS_COLUMNS if df is not None and c in df.columns), None)
+        if sla is None or column is None:
+            continue
+        times = df.select(F.col(column).cast("timestamp_ntz").alias("time")).where(F.col("time") <= moment)
+        hours = times.groupBy(F.date_trunc("hour", "time").alias("hour")).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        parts.append(hours.select(F.lit(pid).cast("int").alias("product_id"), F.lit(code).alias("product_code"), F.lit(sla).alias("sla"), "first", "last"))
+    if not parts:
+        return spark.createDataFrame([], OUTAGE_SCHEMA)
+    following = F.lead("first").over(Window.partitionBy("product_id").orderBy("first"))
+    gaps = reduce(DataFrame.unionByName, parts).withColumn("next_update", following)
+    delay = F.timestamp_diff("MICROSECOND", F.col("last"), F.coalesce("next_update", moment)) / 3.6e9
+    late = gaps.withColumn("delay_hours", delay).where(F.col("delay_hours") > F.col("sla"))
+    grade = severity(F.col("delay_hours"), F.col("sla") * 4, F.col("sla") * 2, F.col("sla") * 1.5)
+    return late.select("product_id", "product_code", F.col("last").alias("last_update"), "next_update", "delay_hours", grade.alias("severity"))
+
+
 def violations(quality: DataFrame, freshness: DataFrame, as_of) -> DataFrame:
     """Quality and freshness SLA violations in one shape."""
     q = quality.select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import DEFAULT_AS_OF, as_date, as_datetime, day_end, ts_lit
-from vigil.operators import anomaly, lifecycle, products, reports, routing, store
+from vigil.operators import anomaly, backtest, lifecycle, products, reports, routing, store
 from vigil.plans.daily_run import recorded_resets
 from vigil.plans.mail_pack import PLATFORM_ALIASES
 from vigil.session import store_for, store_root
@@ -166,6 +166,12 @@ def label_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.label_anomalies(t.dq_results, t.anomaly_feedback)
 
 
+def threshold_backtest(spark: SparkSession, root: str, thresholds=backtest.THRESHOLDS) -> DataFrame:
+    """How many alarms, right and false, each anomaly rule would have raised under other thresholds."""
+    t = _t(spark, root)
+    return backtest.threshold_backtest(t.dq_results, t.anomaly_feedback, thresholds)
+
+
 def _perf(t: Tables, days, with_drift: bool = True) -> DataFrame:
     return lifecycle.detector_performance(t.dq_results, t.dq_rules, t.anomaly_feedback, list(days), with_drift)
 
@@ -258,14 +264,23 @@ def score_history(spark: SparkSession, root: str, date_from="2024-09-03", date_t
     )
 
 
-def _freshness(t: Tables, as_of) -> DataFrame:
+def _sla_tables(t: Tables) -> dict[str, DataFrame | None]:
     frames = {}
     for _pid, _code, table, sla, _thr in products.PRODUCTS:
         if sla is None:
             continue
         name = PLATFORM_ALIASES.get(table, table)
         frames[table] = t.get(name) if t.exists(name) else None
-    return products.freshness_sla(frames, products.PRODUCTS, as_of)
+    return frames
+
+
+def _freshness(t: Tables, as_of) -> DataFrame:
+    return products.freshness_sla(_sla_tables(t), products.PRODUCTS, as_of)
+
+
+def sla_outages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every past or open period in which a product's table got no new row for longer than its SLA allows."""
+    return products.sla_outages(_sla_tables(_t(spark, root)), products.PRODUCTS, as_of)
 
 
 def _empty_freshness(spark) -> DataFrame:

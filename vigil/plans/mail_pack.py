@@ -86,21 +86,30 @@ def _failure_groups(send_log: DataFrame, start: dt.datetime) -> DataFrame:
     )
 
 
+def sent_since(start: dt.datetime) -> Column:
+    return _is("status", "sent") & _since("sent_at", start)
+
+
+def recipient_domain() -> Column:
+    """The domain a send went to; NULL for a recipient that is no address."""
+    return F.when(F.col("recipient").contains("@"), norm(F.substring_index(F.col("recipient"), "@", -1)))
+
+
+def unsubscribed_since(start: dt.datetime) -> Column:
+    return _true("used") & _since("created_at", start)
+
+
 def _suppressed_sends(send_log: DataFrame, suppression: DataFrame, start: dt.datetime) -> DataFrame:
-    sends = send_log.where(_is("status", "sent") & _since("sent_at", start))
+    sends = send_log.where(sent_since(start))
     return C.matching_pairs(sends, norm("recipient"), suppression, norm("email"))
 
 
 def _blocked_domain_sends(send_log: DataFrame, blocked: DataFrame, start: dt.datetime) -> DataFrame:
-    sends = send_log.where(
-        _is("status", "sent") & _since("sent_at", start) & F.col("recipient").contains("@")
-    )
-    domain = norm(F.substring_index(F.col("recipient"), "@", -1))
-    return C.matching_pairs(sends, domain, blocked, norm("domain"))
+    return C.matching_pairs(send_log.where(sent_since(start)), recipient_domain(), blocked, norm("domain"))
 
 
 def _unconfirmed_unsubscribes(tokens: DataFrame, suppression: DataFrame, start: dt.datetime) -> DataFrame:
-    used = tokens.where(_true("used") & _since("created_at", start))
+    used = tokens.where(unsubscribed_since(start))
     confirmed = suppression.where(_is("reason", "unsubscribe"))
     return C.without_partner(used, norm("email"), confirmed, norm("email"))
 

@@ -1,33 +1,39 @@
 """Removal of lines that nearly repeat an earlier one, in DataFrame functions only.
 
 Lines get MinHash signatures over all their character shingles, which put similar lines into common
-buckets, in texts with and without spaces. Pairs from the buckets are verified with the exact Jaccard
-similarity of the same shingles, union-find joins the linked lines to components, and the earliest line of
+buckets, in texts with and without spaces. Pairs from the buckets whose signatures are not too far apart are verified
+with the exact Jaccard similarity of the same shingles, union-find joins the linked lines to components, and the earliest line of
 each component stays.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.linking import classes
+from vigil.llm.storage import discard, settled
 
 #: Characters of a shingle.
 SHINGLE = 5
 #: Two lines with a similarity of 0.8 share one of the bands with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
 SIMILARITY = 0.8
+#: Columns for the hashes of shingles that are worked on together.
+HASHES = [f"shingle_{k}" for k in range(16)]
 
 
-def _pieces(line: str) -> Column:
-    """Every run of five characters in a line."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1)
-
-
-def _shingles(line: str) -> Column:
-    """The distinct shingles of a line, as 32-bit hashes."""
-    return F.array_distinct(F.transform(_pieces(line), lambda shingle: F.hash(shingle)))
+def _hashed(lines: DataFrame) -> DataFrame:
+    """``id`` and sixteen columns with hashes of successive shingles. A line's last row repeats its last shingle."""
+    # With four bytes for every character, a shingle is found without reading the line from its start.
+    coded = lines.select("id", F.encode("line", "UTF-32").alias("coded")).withColumn("last", F.octet_length("coded") - 4 * SHINGLE + 1)
+    starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(4 * len(HASHES)))).alias("start")
+    rows = coded.where("last > 0").select("id", "coded", "last", starts)
+    at = lambda k: F.least(F.col("start") + 4 * k, F.col("last"))
+    return rows.select("id", *(F.hash(F.substring("coded", at(k), F.lit(4 * SHINGLE))).alias(name) for k, name in enumerate(HASHES)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,16 +42,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """``id`` and ``bucket``: a row for each band of each line's signature."""
-    hashed = lines.select("id", F.explode(_pieces("line")).alias("piece")).select("id", F.hash("piece").alias("piece"))
-    # Each hash gives four places: the least value, and those with the highest bits turned over.
-    turned = [F.hash("piece", F.lit(k // 4)).bitwiseXOR(F.lit((k % 4) * 2**30 - 2**31)) for k in range(BANDS * ROWS)]
-    order = [k % BANDS * ROWS + k // BANDS for k in range(BANDS * ROWS)]  # places from one hash go to different bands
-    least = [F.min(x).alias(f"least_{k}") for k, x in zip(order, turned, strict=True)]
-    signed = hashed.groupBy("id").agg(*least)
-    bands = [F.xxhash64(F.lit(k), *(f"least_{k * ROWS + row}" for row in range(ROWS))) for k in range(BANDS)]
-    return signed.select("id", F.explode(F.array(*bands)).alias("bucket"))
+def _signed(lines: DataFrame) -> DataFrame:
+    """``id``, ``buckets`` (one for each band of the signature) and ``sketch``, the last bit of each of its places.
+
+    A place holds the shingle whose hash is nearest to the place's own pattern. The patterns are spread evenly, those of
+    a band furthest apart, so that one hash a shingle serves all places.
+    """
+    places = BANDS * ROWS
+    patterns = [(k * 2**32 // places + k * 0x9E3779B1 % 2**26) % 2**32 - 2**31 for k in range(places)]
+    least = [F.min(F.least(*(F.col(h).bitwiseXOR(F.lit(pattern)) for h in HASHES))).alias(f"least_{k}") for k, pattern in enumerate(patterns)]
+    bands = [F.xxhash64(F.lit(k), *(f"least_{k + BANDS * row}" for row in range(ROWS))) for k in range(BANDS)]
+    bits = [F.shiftleft(F.col(f"least_{k}").bitwiseAND(F.lit(1)).cast("long"), k) for k in range(places)]
+    return _hashed(lines).groupBy("id").agg(*least).select("id", F.array(*bands).alias("buckets"), reduce(Column.bitwiseOR, bits).alias("sketch"))
+
+
+def _likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sketches differ in no more bits than those of lines with the given similarity do.
+
+    A bit differs with a chance of half the dissimilarity. The limit is 4.5 standard deviations above the
+    expected number, which fewer than one such pair in ten thousand exceeds.
+    """
+    places, chance = BANDS * ROWS, (1 - similarity) / 2
+    limit = math.ceil(places * chance + 4.5 * math.sqrt(places * chance * (1 - chance)))
+    a, b = (signed.select(F.col("id").alias(x), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= limit).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -57,10 +77,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = _lines(docs.select("doc_id", "text"))
     once = lines.groupBy("id").agg(F.first("line").alias("line"))  # copies meet in their tasks before they are shuffled
 
+    signed = settled(_signed(lines), "signatures")
+
     def contents(wanted: DataFrame) -> DataFrame:
-        return once.join(wanted.hint("shuffle_hash"), "id", "left_semi").select("id", _shingles("line").alias("items"))
+        rows = _hashed(once.join(wanted.hint("shuffle_hash"), "id", "left_semi"))
+        return rows.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(F.array(*HASHES)))).alias("items"))
 
-    roots = classes(_buckets(lines), contents, similarity)
+    buckets = signed.select("id", F.explode("buckets").alias("bucket"))
+    roots = classes(buckets, contents, similarity, lambda pairs: _likely(pairs, signed, similarity))
+    discard(signed)
     places = lines.drop("line").join(roots, "id", "left").select("of_doc", "of_text", "at", F.coalesce("root", "id").alias("root"))
     first = places.groupBy("root").agg(F.min(F.struct("of_doc", "of_text", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "root").where(F.struct("of_doc", "of_text", "at") > F.col("first"))

@@ -18,14 +18,22 @@ ALL_PAIRS = 16
 COUNTERS = 1 << 18
 
 
-def classes(members: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+def classes(
+    members: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float, likely: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """For each linked item (``id``) the smallest item of its class (``root``).
 
     Items are linked if they share a bucket and their Jaccard similarity is at least ``least``.
     ``contents`` takes a table of ``id`` and returns these items' ``id`` and ``items``, an array without repeats.
+    ``likely`` may leave out pairs (``a``, ``b``) that can be told apart without their contents.
     """
     pairs, large = bucket_pairs(members)
-    sets = settled(contents(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "contents")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    if likely is not None:
+        met, pairs = pairs, settled(likely(pairs), "likely-pairs")
+        discard(met)
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id"))
+    sets = settled(contents(ids.distinct()), "contents")
     roots = components(similar(pairs, sets, least))
     discard(pairs)
     prefixes = settled(_prefixes(large, roots, sets, least), "prefixes")

@@ -22,6 +22,8 @@ SHINGLE = 5
 #: Two lines with a similarity of 0.8 share one of the bands with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
 SIMILARITY = 0.8
+#: Buckets up to this size have all their pairs compared at once: sketches sort most of them out, so that a pair costs little.
+ALL_PAIRS = 64
 #: Columns for the hashes of shingles that are worked on together.
 HASHES = [f"shingle_{k}" for k in range(16)]
 
@@ -84,7 +86,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return rows.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(F.array(*HASHES)))).alias("items"))
 
     buckets = signed.select("id", F.explode("buckets").alias("bucket"))
-    roots = classes(buckets, contents, similarity, lambda pairs: _likely(pairs, signed, similarity))
+    roots = classes(buckets, contents, similarity, lambda pairs: _likely(pairs, signed, similarity), ALL_PAIRS)
     discard(signed)
     places = lines.drop("line").join(roots, "id", "left").select("of_doc", "of_text", "at", F.coalesce("root", "id").alias("root"))
     first = places.groupBy("root").agg(F.min(F.struct("of_doc", "of_text", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")

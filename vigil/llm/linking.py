@@ -19,15 +19,16 @@ COUNTERS = 1 << 18
 
 
 def classes(
-    members: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float, likely: Callable[[DataFrame], DataFrame] | None = None
+    members: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float,
+    likely: Callable[[DataFrame], DataFrame] | None = None, all_pairs: int = ALL_PAIRS,
 ) -> DataFrame:
     """For each linked item (``id``) the smallest item of its class (``root``).
 
     Items are linked if they share a bucket and their Jaccard similarity is at least ``least``.
     ``contents`` takes a table of ``id`` and returns these items' ``id`` and ``items``, an array without repeats.
-    ``likely`` may leave out pairs (``a``, ``b``) that can be told apart without their contents.
+    ``likely`` may leave out pairs (``a``, ``b``) that can be told apart without their contents. ``all_pairs``: see :func:`bucket_pairs`.
     """
-    pairs, large = bucket_pairs(members)
+    pairs, large = bucket_pairs(members, all_pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     if likely is not None:
         met, pairs = pairs, settled(likely(pairs), "likely-pairs")

@@ -54,3 +54,18 @@ def test_lines_without_spaces(spark):
     rows = [(k, line) for k, line in enumerate(lines)] + [(100 + k, "x" + line) for k, line in enumerate(lines)]
     out = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in out} == brute(rows) == {k: line if k < 100 else "" for k, line in rows}
+
+
+def test_long_lines_make_few_pairs(spark, monkeypatch):
+    """Long lines of common short words share hardly a bucket by chance, and those with changed letters still do."""
+    chance = random.Random(5)  # the words are made up for the test
+    known = ["".join(chance.choices("aeinorst", k=chance.randrange(1, 10))) for _ in range(3000)]
+    line = lambda: " ".join(chance.choice(known[:30] if chance.random() < 0.4 else known) for _ in range(60))
+    lines = [line() for _ in range(600)]
+    changed = [t[:40] + "X" + t[41:160] + "Y" + t[161:] for t in lines[:100]]
+    met, likely = [], fuzzy_lines._likely
+    monkeypatch.setattr(fuzzy_lines, "_likely", lambda pairs, *more: met.append(pairs.count()) or likely(pairs, *more))
+    rows = list(enumerate(lines + changed))
+    out = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {k: t if k < 600 else "" for k, t in rows}
+    assert met[0] < 130

@@ -39,3 +39,17 @@ def test_a_broken_check_stops_no_other(spark, sf, tmp_path):
     without = {r.row_key: [n for n in r.broken_checks if n != "domain_blacklist_check"] for r in whole}
     assert {r.row_key: r.broken_checks for r in left if r.table_name == "send_log"} == {k: names for k, names in without.items() if names}
     assert {r.table_name for r in left} <= {"send_log", "mail_senders"}
+
+
+def test_rows_of_a_frequent_key_are_shared_among_tasks(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.lit(7)).alias("of"))
+        check = quarantine.KeyCheck("made_up", F.when(F.col("of").isNotNull(), F.struct(F.col("of").alias("value"))), lambda keys: keys)
+        found = quarantine.bad_rows(rows, {}, {"known": check}).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in found) == 4000 and max(r["count"] for r in found) < 2500

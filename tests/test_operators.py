@@ -298,6 +298,16 @@ def test_value_counts_keep_every_distinct_value(spark):
     assert cells[("s", "a")] == 2 and cells[("b", "true")] == 2 and cells[("d", "1.10")] == 2
 
 
+def test_distinct_values_are_counted_column_by_column(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "a", 0.5), (2, None, 0.5)], "i BIGINT, s STRING, f DOUBLE")
+    for counts in (profile.value_counts(df, df.columns), profile.completeness(df)):
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+        assert "Expand" not in plan and "Generate explode" not in plan
+        assert sum("Aggregate [value" in line for line in plan.split("\n")) == 3
+    got = [tuple(r) for r in profile.completeness(df).orderBy("column_name").collect()]
+    assert got == [("f", 3, 1, 1, 0.3333, 0.3333), ("i", 3, 0, 2, 0.0, 0.6667), ("s", 3, 1, 1, 0.3333, 0.3333)]
+
+
 def test_tables_found_through_file_system_uris(spark, sf):
     local = Tables(spark, sf)
     uri = Tables(spark, "file://" + sf)

@@ -52,6 +52,17 @@ def test_runs_are_judged_against_earlier_ones(spark, odd, scratch):
     assert store.read_history(spark, f"{scratch}/dq_results").count() == 290
 
 
+def test_days_are_measured_together(spark, odd, monkeypatch):
+    """Rules that don't depend on the day are measured once, and every day has the values of its own run."""
+    tables, moments = Tables(spark, odd), [day_end(LAST - dt.timedelta(days=k)) for k in range(3)]
+    want, calls, measure = [daily_run.measured_rules(tables, m) for m in moments], [], daily_run.measure
+    monkeypatch.setattr(daily_run, "measure", lambda t, metrics: calls.append(metrics) or measure(t, metrics))
+    assert daily_run.measured_days(tables, moments) == want
+    times = lambda rule: sum(name.split()[0] == rule for name in calls[0])
+    assert len(calls) == 1 and times("violation_critical") == 3
+    assert {times(r) for r in ("send_log_orphan_sender", "queue_log_orphan_queue", "duplicate_suppression_email", "log_count_mismatch")} == {1}
+
+
 def test_bootstrap(spark, odd, scratch):
     found = own_history.detector_bootstrap(spark, odd, store_path=scratch).collect()
     assert len(found) == 4 * 120

@@ -69,3 +69,17 @@ def test_long_lines_make_few_pairs(spark, monkeypatch):
     out = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in out} == {k: t if k < 600 else "" for k, t in rows}
     assert met[0] < 130
+
+
+def test_signing_is_compiled(spark):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes far longer."""
+    lines = spark.createDataFrame([(1, "made up for the test " * 12)], "id long, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code isn't known before the query runs
+    try:
+        plan = fuzzy_lines._signed(lines)._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert len(sizes) >= 4 and max(sizes) < 8000, sizes

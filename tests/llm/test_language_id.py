@@ -46,3 +46,11 @@ def test_few_languages(labelled):
     assert language_id.fit(labelled.limit(0)).predict(["something"])[0] == ["und"]
     three = language_id.fit(labelled.where("lang != 'fr'").union(labelled.limit(9).withColumn("lang", F.lit(None).cast("string"))))
     assert three.predict(["el agua es de la gente", "der hund und das haus"])[0] == ["es", "de"]
+
+
+def test_texts_to_learn_from_take_little_memory():
+    texts = [" ".join(f"word{k * j % 97}" for j in range(60)) for k in range(300)]  # made up for the test
+    whole, held = language_id.features(texts), language_id.Sparse(texts).rows
+    for row, (places, values) in zip(whole, held, strict=True):
+        assert (row[places] == values).all() and (row != 0).sum() == len(places)
+    assert sum(places.nbytes + values.nbytes for places, values in held) < whole.nbytes / 5

@@ -298,6 +298,20 @@ def test_value_counts_keep_every_distinct_value(spark):
     assert cells[("s", "a")] == 2 and cells[("b", "true")] == 2 and cells[("d", "1.10")] == 2
 
 
+def test_successive_ids_are_dealt_to_many_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        counts = profile.value_counts(spark.range(1_000_000).selectExpr("id + 7 AS id"), ["id"])
+        held = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(held) == 1_000_000 and max(held) < 150_000
+
+
 def test_distinct_values_are_counted_column_by_column(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "a", 0.5), (2, None, 0.5)], "i BIGINT, s STRING, f DOUBLE")
     for counts in (profile.value_counts(df, df.columns), profile.completeness(df)):

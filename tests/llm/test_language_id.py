@@ -33,6 +33,12 @@ def test_held_out_accuracy(labelled):
     assert found[:3] == [("und", 0.0)] * 3 and [f[0] for f in found[3:]] == ["en", "en"]
 
 
+def test_a_filter_does_not_identify_texts_twice(labelled):
+    model = language_id.fit(labelled.where("doc_id < 200"))
+    found = labelled.select("text", language_id.language("text", model)["lang_pred"].alias("found")).where("found != 'und'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_copies_and_rare_letters(labelled):
     rows = labelled.where("doc_id < 200").select("text", "lang")
     copies = rows.limit(1).crossJoin(labelled.sparkSession.range(5000).select()).select("text", "lang")

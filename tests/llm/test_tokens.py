@@ -50,6 +50,18 @@ def test_encoder_matches_library_on_odd_characters():
         assert of.encode(texts[k : k + 700]) == of.whole(texts[k : k + 700])
 
 
+def test_encoder_matches_library_on_words_with_marks():
+    of, chance = Encoder(VOCABULARY, remembered=50), random.Random(6)
+    words, marks = ["Word", "naïve", "it", "ÉTÉ", "ſ", "x" * 60], ["", "", ".", "%%%", "!?", "'s", ".'", "'", "-", "_[", "\\", "1", "\x00", "\x01"]
+    texts = ["".join(chance.choice(["", " ", "\n", "\n ", "  "]) + chance.choice(words) + chance.choice(marks) for _ in range(20)) for _ in range(1000)]
+    for k in range(0, len(texts), 300):
+        assert of.encode(texts[k : k + 300]) == of.whole(texts[k : k + 300])
+    assert len(of.known) > 50  # the first batch is remembered, and nothing after it
+    before = len(of.known)
+    of.encode(["unheard-of"])
+    assert len(of.known) == before
+
+
 def test_splicing_gives_the_whole_text_s_ids(plain):
     of, chance = Encoder(VOCABULARY), random.Random(1)
     for _ in range(60):
